@@ -10,9 +10,14 @@ MAPPING = "code_map"
 SCHEDULE = "wave_schedule"
 
 
+def table_file(name: str) -> str:
+    """File name of table ``name`` inside its folder."""
+    return f"{name}.parquet"
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of table ``name`` inside ``tables_dir``."""
-    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+    return f"{tables_dir.rstrip('/')}/{table_file(name)}"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
