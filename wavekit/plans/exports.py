@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wavekit.plans.inputs import WaveInputs
+from wavekit.plans.inputs import DEFAULT_WAVE, WaveInputs
 from wavekit.plans.report import contributions_long
 from wavekit.session import work_dir
 from wavekit.sources.publish import export_csv_with_header, read_csv_text
@@ -19,7 +19,7 @@ def survey_ingest(spark: SparkSession, tables_dir: str, target: str | None = Non
     return read_ingested(spark, target)
 
 
-def dashboard_csv_export(spark: SparkSession, tables_dir: str, wave: str | None = None,
+def dashboard_csv_export(spark: SparkSession, tables_dir: str, wave: str | None = DEFAULT_WAVE,
                          target: str | None = None) -> DataFrame:
     """Export the contributions table as CSV with one header, and read its lines back as text."""
     inputs = WaveInputs(spark, tables_dir)

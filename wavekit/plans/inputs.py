@@ -11,6 +11,10 @@ from wavekit.sources.mapping import MappingSheet
 from wavekit.sources.summary import summary_frame
 from wavekit.sources.tables import MAPPING, SCHEDULE, SUMMARY, SURVEY, read_table, table_path
 
+# The wave the report runs for unless a caller names another; passing None
+# instead picks the latest wave of the fieldwork calendar.
+DEFAULT_WAVE = "W1516"
+
 
 class WaveInputs:
     """The four project tables under one folder, read once per job."""

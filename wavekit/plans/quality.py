@@ -14,7 +14,7 @@ from wavekit.operators.standardise import (
     OUTLET_LABEL, REGION_LABEL, URBANITY_CODE, URBANITY_LABEL, for_wave, label_survey, standardise,
 )
 from wavekit.operators.totals import cell_totals, total_sum
-from wavekit.plans.inputs import WaveInputs
+from wavekit.plans.inputs import DEFAULT_WAVE, WaveInputs
 from wavekit.plans.report import wave_measures
 from wavekit.session import work_dir
 from wavekit.sources.mapping import CROSSWALKS, MAX_BROADCAST_ROWS, REGISTRY
@@ -78,7 +78,7 @@ def duplicate_records_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cell_totals_current_records(spark: SparkSession, tables_dir: str,
-                                wave: str | None = None) -> DataFrame:
+                                wave: str | None = DEFAULT_WAVE) -> DataFrame:
     """This wave's cell totals from the current version of each record only."""
     inputs = WaveInputs(spark, tables_dir)
     wave = inputs.resolve_wave(wave)
@@ -86,7 +86,7 @@ def cell_totals_current_records(spark: SparkSession, tables_dir: str,
     return cell_totals(standardise(current, inputs.sheet))
 
 
-def psu_coverage_approx(spark: SparkSession, tables_dir: str, wave: str | None = None,
+def psu_coverage_approx(spark: SparkSession, tables_dir: str, wave: str | None = DEFAULT_WAVE,
                         rsd: float = PSU_SKETCH_RSD) -> DataFrame:
     """Rows and an approximate distinct count of sampling units per cell.
 
@@ -129,7 +129,7 @@ def quarantine_rows(inputs: WaveInputs, wave: str) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
-def unmatched_rows_report(spark: SparkSession, tables_dir: str, wave: str | None = None,
+def unmatched_rows_report(spark: SparkSession, tables_dir: str, wave: str | None = DEFAULT_WAVE,
                           quarantine_path: str | None = None) -> DataFrame:
     """Count the wave's rows that reach no summary cell, by reason and raw value.
 
@@ -152,7 +152,7 @@ FINDINGS_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()), T.StructField("n", T.LongType())])
 
 
-def mapping_validation(spark: SparkSession, tables_dir: str, wave: str | None = None) -> DataFrame:
+def mapping_validation(spark: SparkSession, tables_dir: str, wave: str | None = DEFAULT_WAVE) -> DataFrame:
     """Problems in the mapping sheet and registry that would distort the report.
 
     Crosswalk checks run as Spark aggregates over the split sheet; registry

@@ -23,7 +23,7 @@ from wavekit.operators.compare import (
 from wavekit.operators.reshape import unpivot_registry
 from wavekit.operators.standardise import for_wave, standardise
 from wavekit.operators.totals import cell_totals
-from wavekit.plans.inputs import WaveInputs
+from wavekit.plans.inputs import DEFAULT_WAVE, WaveInputs
 from wavekit.session import checkpoint_dir, work_dir
 from wavekit.sources.mapping import RegistryEntry
 from wavekit.sources.publish import publish_overwrite
@@ -50,7 +50,7 @@ def registry_df(spark: SparkSession, entries: list[RegistryEntry]) -> DataFrame:
     return spark.createDataFrame([(e.ordinal, e.measure, e.family) for e in entries], REGISTRY_SCHEMA)
 
 
-def registry_prepare(spark: SparkSession, tables_dir: str, wave: str | None = None) -> DataFrame:
+def registry_prepare(spark: SparkSession, tables_dir: str, wave: str | None = DEFAULT_WAVE) -> DataFrame:
     """The cleaned registry with the wave's three measures appended, in order."""
     inputs = WaveInputs(spark, tables_dir)
     wave = inputs.resolve_wave(wave)
@@ -68,12 +68,12 @@ def pairs_frame(registry: DataFrame) -> DataFrame:
                     F.concat("a", F.lit(" vs "), "b").alias("label")))
 
 
-def adjacent_pairs(spark: SparkSession, tables_dir: str, wave: str | None = None) -> DataFrame:
+def adjacent_pairs(spark: SparkSession, tables_dir: str, wave: str | None = DEFAULT_WAVE) -> DataFrame:
     """The report's comparisons: every measure against the next of its family."""
     return pairs_frame(registry_prepare(spark, tables_dir, wave))
 
 
-def family_measures(spark: SparkSession, tables_dir: str, wave: str | None = None,
+def family_measures(spark: SparkSession, tables_dir: str, wave: str | None = DEFAULT_WAVE,
                     family: str = "BEV") -> DataFrame:
     """One family's measures in registry order, current wave included."""
     return (registry_prepare(spark, tables_dir, wave)
@@ -84,13 +84,13 @@ def standardised_wave(inputs: WaveInputs, wave: str) -> DataFrame:
     return standardise(for_wave(inputs.survey, wave), inputs.sheet)
 
 
-def survey_standardise(spark: SparkSession, tables_dir: str, wave: str | None = None) -> DataFrame:
+def survey_standardise(spark: SparkSession, tables_dir: str, wave: str | None = DEFAULT_WAVE) -> DataFrame:
     """The wave's survey rows with rounded estimate and standard cell name."""
     inputs = WaveInputs(spark, tables_dir)
     return standardised_wave(inputs, inputs.resolve_wave(wave))
 
 
-def wave_cell_totals(spark: SparkSession, tables_dir: str, wave: str | None = None) -> DataFrame:
+def wave_cell_totals(spark: SparkSession, tables_dir: str, wave: str | None = DEFAULT_WAVE) -> DataFrame:
     """This wave's total, beverage and tobacco universe per cell."""
     inputs = WaveInputs(spark, tables_dir)
     return cell_totals(standardised_wave(inputs, inputs.resolve_wave(wave)))
@@ -133,7 +133,7 @@ def extended_summary(inputs: WaveInputs, wave: str) -> DataFrame:
     return extend_summary(inputs.summary, cell_totals(standardised_wave(inputs, wave)), wave)
 
 
-def summary_extend(spark: SparkSession, tables_dir: str, wave: str | None = None) -> DataFrame:
+def summary_extend(spark: SparkSession, tables_dir: str, wave: str | None = DEFAULT_WAVE) -> DataFrame:
     """The summary sheet with this wave's three cell totals added."""
     inputs = WaveInputs(spark, tables_dir)
     return extended_summary(inputs, inputs.resolve_wave(wave))
@@ -195,25 +195,25 @@ def _report_parts(spark: SparkSession, tables_dir: str, wave: str | None):
     return inputs, wave, registry
 
 
-def universe_long(spark: SparkSession, tables_dir: str, wave: str | None = None) -> DataFrame:
+def universe_long(spark: SparkSession, tables_dir: str, wave: str | None = DEFAULT_WAVE) -> DataFrame:
     """Every positive registry measure of every cell as one long row with its family."""
     inputs, wave, registry = _report_parts(spark, tables_dir, wave)
     return universe_long_frame(extended_summary(inputs, wave), registry)
 
 
-def wave_differences(spark: SparkSession, tables_dir: str, wave: str | None = None) -> DataFrame:
+def wave_differences(spark: SparkSession, tables_dir: str, wave: str | None = DEFAULT_WAVE) -> DataFrame:
     """Absolute and relative change of adjacent measures per region and urbanity."""
     inputs, wave, registry = _report_parts(spark, tables_dir, wave)
     return wave_differences_frame(extended_summary(inputs, wave), registry)
 
 
-def contributions_long(spark: SparkSession, tables_dir: str, wave: str | None = None) -> DataFrame:
+def contributions_long(spark: SparkSession, tables_dir: str, wave: str | None = DEFAULT_WAVE) -> DataFrame:
     """Each region-urbanity group's share of the national total of every FMCG measure."""
     inputs, wave, registry = _report_parts(spark, tables_dir, wave)
     return contributions_long_frame(extended_summary(inputs, wave), registry)
 
 
-def comparison_wide(spark: SparkSession, tables_dir: str, wave: str | None = None) -> DataFrame:
+def comparison_wide(spark: SparkSession, tables_dir: str, wave: str | None = DEFAULT_WAVE) -> DataFrame:
     """One wide row per region and urbanity with every comparison of the report."""
     inputs, wave, registry = _report_parts(spark, tables_dir, wave)
     return comparison_wide_frame(extended_summary(inputs, wave), registry)
@@ -256,7 +256,7 @@ def refresh_dashboard(inputs: WaveInputs, wave: str, out_root: str) -> DataFrame
     return inputs.spark.createDataFrame(rows, "table string, n_rows bigint, n_columns int")
 
 
-def wave_dashboard_refresh(spark: SparkSession, tables_dir: str, wave: str | None = None,
+def wave_dashboard_refresh(spark: SparkSession, tables_dir: str, wave: str | None = DEFAULT_WAVE,
                            out_root: str | None = None) -> DataFrame:
     """Run the whole wave report and publish its four tables.
 
