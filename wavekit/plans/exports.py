@@ -27,3 +27,10 @@ def dashboard_csv_export(spark: SparkSession, tables_dir: str, wave: str | None
     target = target or work_dir(spark, "contributions-csv")
     export_csv_with_header(table, target, inputs=inputs.paths)
     return read_csv_text(spark, target, table.columns)
+
+
+# DuckDB statement of the typed survey: every column as delivered, NaN estimates as NULL.
+TYPED_SURVEY_SQL = """
+SELECT * REPLACE (CASE WHEN isnan(UNIVERSE) THEN NULL ELSE UNIVERSE END AS UNIVERSE)
+FROM outlet_survey
+"""

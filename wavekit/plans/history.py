@@ -12,6 +12,9 @@ from wavekit.operators.reshape import unpivot_registry
 from wavekit.operators.standardise import standardise
 from wavekit.operators.totals import cell_totals, total_sum
 from wavekit.plans.inputs import WaveInputs
+from wavekit.plans.sql_common import (
+    CELL_SUMS, DIMENSION_LIST, LABELLED_CTE, REGISTRY_CTE, SUMMARY_ROWS_CTE, WHITESPACE_SQL,
+)
 from wavekit.sources.mapping import MAX_BROADCAST_ROWS, RegistryEntry
 from wavekit.sources.summary import CELL
 
@@ -168,3 +171,100 @@ def wave_label_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    F.lower(F.col("wave")).alias("_key"))
     out = odd.join(canon, F.lower(strip_whitespace(odd["value"])) == canon["_key"], "left")
     return out.select("value", "n_rows", "canonical")
+
+
+# DuckDB statements of what the history jobs return.
+
+_HISTORY_CTE = LABELLED_CTE + f""",
+history AS (
+    SELECT WAVE, CELLNAME, {CELL_SUMS}
+    FROM standardised WHERE WAVE IS NOT NULL AND CELLNAME IS NOT NULL
+    GROUP BY WAVE, CELLNAME
+)
+"""
+
+WAVE_HISTORY_TOTALS_SQL = f"WITH {_HISTORY_CTE} SELECT * FROM history"
+
+NATIONAL_WAVE_TOTALS_SQL = f"""
+WITH {_HISTORY_CTE}
+SELECT w.wave, w.wave_seq, count(h.CELLNAME)::BIGINT AS n_cells,
+       coalesce(sum(h.total), 0)::DOUBLE AS total, sum(h.bev)::DOUBLE AS bev,
+       sum(h.tob)::DOUBLE AS tob
+FROM wave_schedule w LEFT JOIN history h ON h.WAVE = w.wave
+GROUP BY w.wave, w.wave_seq
+"""
+
+SUMMARY_RECONCILIATION_SQL = f"""
+WITH {SUMMARY_ROWS_CTE}, {REGISTRY_CTE}, {_HISTORY_CTE},
+measures AS (
+    SELECT measure,
+           CASE WHEN regexp_matches(measure, '^(.+)_UE_all$')
+                THEN regexp_extract(measure, '^(.+)_UE_all$', 1)
+                WHEN regexp_matches(measure, '^Bev_(.+)$') THEN regexp_extract(measure, '^Bev_(.+)$', 1)
+                WHEN regexp_matches(measure, '^Tob_(.+)$') THEN regexp_extract(measure, '^Tob_(.+)$', 1)
+           END AS wave,
+           CASE WHEN regexp_matches(measure, '^(.+)_UE_all$') THEN 'total'
+                WHEN regexp_matches(measure, '^Bev_(.+)$') THEN 'bev'
+                WHEN regexp_matches(measure, '^Tob_(.+)$') THEN 'tob'
+           END AS metric
+    FROM registry WHERE family IN ('FMCG', 'BEV', 'TOB') AND measure IS NOT NULL
+),
+long AS (
+    SELECT * FROM (SELECT * EXCLUDE ({DIMENSION_LIST}) FROM summary_rows WHERE Std_Cell IS NOT NULL) AS wide
+    UNPIVOT INCLUDE NULLS (sheet_value FOR measure IN (COLUMNS(* EXCLUDE (Std_Cell))))
+),
+compared AS (
+    SELECT l.Std_Cell AS CELLNAME, m.measure, m.wave, l.sheet_value,
+           CASE m.metric WHEN 'total' THEN h.total WHEN 'bev' THEN h.bev ELSE h.tob END AS survey_value
+    FROM long l
+    JOIN measures m ON l.measure = m.measure
+    LEFT JOIN history h ON h.WAVE = m.wave AND h.CELLNAME = l.Std_Cell
+    WHERE m.wave IS NOT NULL
+)
+SELECT *, survey_value - sheet_value AS difference FROM compared
+"""
+
+LATE_ROWS_BY_WAVE_SQL = """
+WITH per_wave AS (
+    SELECT w.wave,
+           count(*) AS n_rows,
+           count(*) FILTER (WHERE s.SUBMITTED_AT > w.field_end) AS n_late,
+           count(*) FILTER (WHERE s.SUBMITTED_AT < w.field_start) AS n_early,
+           count(*) FILTER (WHERE s.SUBMITTED_AT IS NULL) AS n_no_time,
+           max((epoch_us(s.SUBMITTED_AT) - epoch_us(w.field_end)) / 86400000000.0)
+               FILTER (WHERE s.SUBMITTED_AT > w.field_end) AS max_days_late
+    FROM outlet_survey s JOIN wave_schedule w ON s.WAVE = w.wave
+    GROUP BY w.wave
+)
+SELECT w.wave, w.wave_seq, coalesce(p.n_rows, 0)::BIGINT AS n_rows,
+       coalesce(p.n_late, 0)::BIGINT AS n_late, coalesce(p.n_early, 0)::BIGINT AS n_early,
+       coalesce(p.n_no_time, 0)::BIGINT AS n_no_time,
+       coalesce(p.n_late, 0)::DOUBLE / nullif(coalesce(p.n_rows, 0), 0)::DOUBLE AS late_share,
+       p.max_days_late::DOUBLE AS max_days_late
+FROM wave_schedule w LEFT JOIN per_wave p ON p.wave = w.wave
+"""
+
+LATE_ROW_RESTATEMENT_SQL = f"""
+WITH {LABELLED_CTE},
+rows AS (
+    SELECT s.WAVE, s.CELLNAME, s.UNIVERSE, coalesce(s.SUBMITTED_AT > w.field_end, false) AS late
+    FROM standardised s JOIN wave_schedule w ON s.WAVE = w.wave
+    WHERE s.CELLNAME IS NOT NULL
+),
+agg AS (
+    SELECT WAVE, CELLNAME,
+           coalesce(sum(UNIVERSE) FILTER (WHERE NOT late), 0)::DOUBLE AS total_on_time,
+           coalesce(sum(UNIVERSE), 0)::DOUBLE AS total_all,
+           count(*) FILTER (WHERE late)::BIGINT AS n_late
+    FROM rows GROUP BY WAVE, CELLNAME
+)
+SELECT *, total_all - total_on_time AS restatement FROM agg
+"""
+
+WAVE_LABEL_AUDIT_SQL = f"""
+WITH labels AS (SELECT WAVE AS value, count(*)::BIGINT AS n_rows FROM outlet_survey GROUP BY WAVE)
+SELECT l.value, l.n_rows, w.wave AS canonical
+FROM labels l
+LEFT JOIN wave_schedule w ON lower(trim(l.value, {WHITESPACE_SQL})) = lower(w.wave)
+WHERE l.value IS NULL OR l.value NOT IN (SELECT wave FROM wave_schedule)
+"""

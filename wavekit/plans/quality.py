@@ -15,6 +15,9 @@ from wavekit.operators.standardise import (
 )
 from wavekit.operators.totals import cell_totals, total_sum
 from wavekit.plans.inputs import DEFAULT_WAVE, WaveInputs
+from wavekit.plans.sql_common import (
+    CROSSWALK_CTE, LABELLED_CTE, REGISTRY_CTE, SUMMARY_ROWS_CTE, WHITESPACE_SQL,
+)
 from wavekit.plans.report import wave_measures
 from wavekit.session import work_dir
 from wavekit.sources.mapping import CROSSWALKS, MAX_BROADCAST_ROWS, REGISTRY
@@ -193,3 +196,107 @@ def mapping_validation(spark: SparkSession, tables_dir: str, wave: str | None =
             found.append(("summary", "wave_present", m, summary_cols.count(m)))
     driver_side = spark.createDataFrame(found, FINDINGS_SCHEMA)
     return dup.unionByName(conflict).unionByName(driver_side)
+
+
+# DuckDB statements of what the quality jobs return.
+
+SURVEY_QUALITY_PROFILE_SQL = """
+WITH distinct_rows AS (SELECT WAVE, count(*) AS n_distinct FROM (SELECT DISTINCT * FROM outlet_survey)
+                       GROUP BY WAVE),
+resubmitted AS (
+    SELECT WAVE, count(*) FILTER (WHERE n >= 2) AS n_resubmitted
+    FROM (SELECT WAVE, RECORD_ID, count(*) AS n FROM (SELECT DISTINCT * FROM outlet_survey)
+          GROUP BY WAVE, RECORD_ID)
+    GROUP BY WAVE
+),
+per_wave AS (
+    SELECT WAVE,
+           count(*) AS n_rows,
+           count(DISTINCT RECORD_ID) AS n_records,
+           count(*) FILTER (WHERE UNIVERSE IS NULL) AS n_null_universe,
+           count(*) FILTER (WHERE isnan(UNIVERSE)) AS n_nan_universe,
+           count(*) FILTER (WHERE UNIVERSE <= 0) AS n_nonpositive,
+           count(*) FILTER (WHERE abs(UNIVERSE) - floor(abs(UNIVERSE)) = 0.5) AS n_ties,
+           count(*) FILTER (WHERE (BEV_HAND IS NOT NULL AND BEV_HAND NOT IN (0, 1))
+                               OR (CIG_HAND IS NOT NULL AND CIG_HAND NOT IN (0, 1))) AS n_bad_flag,
+           count(*) FILTER (WHERE PSU_STRATUM IS NULL) AS n_null_stratum
+    FROM outlet_survey GROUP BY WAVE
+)
+SELECT p.WAVE AS wave, p.n_rows::BIGINT AS n_rows, p.n_records::BIGINT AS n_records,
+       (p.n_rows - d.n_distinct)::BIGINT AS n_repeats, r.n_resubmitted::BIGINT AS n_resubmitted,
+       p.n_null_universe::BIGINT AS n_null_universe, p.n_nan_universe::BIGINT AS n_nan_universe,
+       p.n_nonpositive::BIGINT AS n_nonpositive, p.n_ties::BIGINT AS n_ties,
+       p.n_bad_flag::BIGINT AS n_bad_flag, p.n_null_stratum::BIGINT AS n_null_stratum
+FROM per_wave p
+JOIN distinct_rows d ON d.WAVE IS NOT DISTINCT FROM p.WAVE
+JOIN resubmitted r ON r.WAVE IS NOT DISTINCT FROM p.WAVE
+"""
+
+DUPLICATE_RECORDS_REPORT_SQL = """
+WITH versions AS (SELECT RECORD_ID, count(*) AS n_versions
+                  FROM (SELECT DISTINCT * FROM outlet_survey) GROUP BY RECORD_ID),
+per AS (
+    SELECT RECORD_ID, count(*) AS n_rows,
+           min(SUBMITTED_AT) AS first_submitted, max(SUBMITTED_AT) AS last_submitted,
+           min(CASE WHEN isnan(UNIVERSE) THEN NULL ELSE UNIVERSE END) AS min_universe,
+           max(CASE WHEN isnan(UNIVERSE) THEN NULL ELSE UNIVERSE END) AS max_universe
+    FROM outlet_survey GROUP BY RECORD_ID HAVING count(*) >= 2
+)
+SELECT p.RECORD_ID, p.n_rows::BIGINT AS n_rows, v.n_versions::BIGINT AS n_versions,
+       p.first_submitted, p.last_submitted, p.min_universe, p.max_universe
+FROM per p JOIN versions v USING (RECORD_ID)
+"""
+
+UNMATCHED_ROWS_REPORT_SQL = f"""
+WITH {SUMMARY_ROWS_CTE}, {LABELLED_CTE},
+cells AS (SELECT DISTINCT Std_Cell FROM summary_rows WHERE Std_Cell IS NOT NULL),
+checked AS (
+    SELECT CASE WHEN region IS NULL THEN 'region'
+                WHEN urbanity IS NULL THEN 'urbanity'
+                WHEN outlet_type IS NULL THEN 'outlet_type'
+                WHEN c.Std_Cell IS NULL THEN 'not_in_summary' END AS reason,
+           CASE WHEN region IS NULL THEN GEO_CODE
+                WHEN urbanity IS NULL THEN CASE WHEN PSU_STRATUM IS NOT NULL THEN urbanity_code END
+                WHEN outlet_type IS NULL THEN OUTTYPENM
+                ELSE cell END AS value,
+           estimate
+    FROM labelled l LEFT JOIN cells c ON l.cell = c.Std_Cell
+    WHERE l.WAVE = '{DEFAULT_WAVE}'
+)
+SELECT reason, value, count(*)::BIGINT AS n_rows, coalesce(sum(estimate), 0)::DOUBLE AS universe
+FROM checked WHERE reason IS NOT NULL
+GROUP BY reason, value
+"""
+
+MAPPING_VALIDATION_SQL = f"""
+WITH {CROSSWALK_CTE}, {REGISTRY_CTE},
+per_code AS (
+    SELECT list, code, count(*) AS n_entries, count(DISTINCT label) AS n_labels
+    FROM xw GROUP BY list, code HAVING count(*) > 1
+),
+names AS (SELECT measure, count(*) AS n FROM registry WHERE measure IS NOT NULL GROUP BY measure),
+headers AS (SELECT trim(column_name, {WHITESPACE_SQL}) AS name, column_type FROM (DESCRIBE cell_summary)),
+wave_measures AS (
+    SELECT * FROM (VALUES ('{DEFAULT_WAVE}_UE_all'), ('Bev_{DEFAULT_WAVE}'), ('Tob_{DEFAULT_WAVE}')) AS t(m)
+)
+SELECT list, 'duplicate_code' AS issue, code AS value, n_entries::BIGINT AS n FROM per_code
+UNION ALL
+SELECT list, 'conflicting_code', code, n_labels::BIGINT FROM per_code WHERE n_labels > 1
+UNION ALL
+SELECT 'registry', 'padded_measure', "Columns", 1 FROM code_map
+WHERE "Columns" IS NOT NULL AND trim("Columns", {WHITESPACE_SQL}) <> "Columns"
+UNION ALL
+SELECT 'registry', 'duplicate_measure', measure, n FROM names WHERE n > 1
+UNION ALL
+SELECT 'registry', 'measure_not_in_summary', measure, n FROM names
+WHERE measure NOT IN (SELECT name FROM headers)
+UNION ALL
+SELECT 'summary', 'summary_measure_not_in_registry', name, 1 FROM headers
+WHERE column_type IN ('DOUBLE', 'FLOAT', 'BIGINT', 'INTEGER', 'SMALLINT', 'TINYINT')
+  AND name NOT IN ('CBA_PREV_COUNTS', 'CBA_CURR_YR') AND name NOT IN (SELECT measure FROM names)
+UNION ALL
+SELECT 'registry', 'wave_present', m, n FROM wave_measures JOIN names ON names.measure = m
+UNION ALL
+SELECT 'summary', 'wave_present', m, count(*) FROM wave_measures JOIN headers ON headers.name = m
+GROUP BY m
+"""

@@ -24,6 +24,10 @@ from wavekit.operators.reshape import unpivot_registry
 from wavekit.operators.standardise import for_wave, standardise
 from wavekit.operators.totals import cell_totals
 from wavekit.plans.inputs import DEFAULT_WAVE, WaveInputs
+from wavekit.plans.sql_common import (
+    CELL_SUMS, DIMENSION_LIST, LABELLED_CTE, extended_summary_cte, group_sums_cte,
+    prepared_registry_cte,
+)
 from wavekit.session import checkpoint_dir, work_dir
 from wavekit.sources.mapping import RegistryEntry
 from wavekit.sources.publish import publish_overwrite
@@ -266,3 +270,77 @@ def wave_dashboard_refresh(spark: SparkSession, tables_dir: str, wave: str | Non
     inputs = WaveInputs(spark, tables_dir)
     wave = inputs.resolve_wave(wave)
     return refresh_dashboard(inputs, wave, out_root or work_dir(spark, "dashboard"))
+
+
+# DuckDB statements of what the report's jobs return for the default wave.
+
+_REPORT_CTES = (prepared_registry_cte(DEFAULT_WAVE) + "," + extended_summary_cte(DEFAULT_WAVE) + ","
+                + group_sums_cte("extended", "prepared"))
+
+REGISTRY_PREPARE_SQL = f"WITH {prepared_registry_cte(DEFAULT_WAVE)} SELECT * FROM prepared"
+
+SURVEY_STANDARDISE_SQL = f"""
+WITH {LABELLED_CTE}
+SELECT * EXCLUDE (SUBMITTED_AT) FROM standardised WHERE WAVE = '{DEFAULT_WAVE}'
+"""
+
+WAVE_CELL_TOTALS_SQL = f"""
+WITH {LABELLED_CTE}
+SELECT CELLNAME, {CELL_SUMS}
+FROM standardised WHERE WAVE = '{DEFAULT_WAVE}' AND CELLNAME IS NOT NULL
+GROUP BY CELLNAME
+"""
+
+SUMMARY_EXTEND_SQL = f"WITH {extended_summary_cte(DEFAULT_WAVE)} SELECT * FROM extended"
+
+UNIVERSE_LONG_SQL = f"""
+WITH {prepared_registry_cte(DEFAULT_WAVE)}, {extended_summary_cte(DEFAULT_WAVE)},
+long AS (
+    SELECT * FROM extended
+    UNPIVOT INCLUDE NULLS ("Universe" FOR "Columns" IN (COLUMNS(* EXCLUDE (CELLNAME, {DIMENSION_LIST}))))
+)
+SELECT coalesce(CELLNAME, '0') AS CELLNAME, coalesce(STD_MBD, '0') AS STD_MBD,
+       coalesce(Urbanity, '0') AS Urbanity, coalesce(Oulet_Type_Name, '0') AS Oulet_Type_Name,
+       coalesce(CHAIN, '0') AS CHAIN, coalesce(FMCG_Channel, '0') AS FMCG_Channel,
+       coalesce(Beverage_Channel, '0') AS Beverage_Channel,
+       coalesce(Tobacco_Channel, '0') AS Tobacco_Channel,
+       coalesce(FMCG_reported, '0') AS FMCG_reported, coalesce(BEV_reported, '0') AS BEV_reported,
+       coalesce(Tob_reported, '0') AS Tob_reported, coalesce(Food_reported, '0') AS Food_reported,
+       coalesce(Unilever_reported, '0') AS Unilever_reported,
+       l."Columns", l."Universe", coalesce(p.family, '0') AS "Index"
+FROM long l JOIN prepared p ON l."Columns" = p.measure
+WHERE l."Universe" > 0 AND NOT isnan(l."Universe")
+"""
+
+WAVE_DIFFERENCES_SQL = f"""
+WITH {_REPORT_CTES}
+SELECT STD_MBD, Urbanity, a || ' vs ' || b AS "AD", family AS "AD_index",
+       '% ' || a || ' vs ' || b AS "RD", family AS "RD_index",
+       coalesce(sa - sb, 0) AS "Absolute Difference value",
+       coalesce((sa / nullif(sb, 0) - 1) * 100, 0) AS "Relative Difference value"
+FROM pair_values
+"""
+
+CONTRIBUTIONS_LONG_SQL = f"""
+WITH {_REPORT_CTES}
+SELECT STD_MBD AS STD_MBD_contri, Urbanity AS Urbanity_contri,
+       measure || '_UniContri' AS variable_contri, share AS value_contri
+FROM shares
+"""
+
+ADJACENT_PAIRS_SQL = f"""
+WITH {prepared_registry_cte(DEFAULT_WAVE)},
+pairs AS (
+    SELECT family, ordinal AS ordinal_a, measure AS a,
+           lead(ordinal) OVER w AS ordinal_b, lead(measure) OVER w AS b
+    FROM prepared WHERE family IS NOT NULL AND measure IS NOT NULL
+    WINDOW w AS (PARTITION BY family ORDER BY ordinal)
+)
+SELECT family, ordinal_a, ordinal_b, a, b, a || ' vs ' || b AS label
+FROM pairs WHERE ordinal_b IS NOT NULL
+"""
+
+FAMILY_MEASURES_SQL = f"""
+WITH {prepared_registry_cte(DEFAULT_WAVE)}
+SELECT ordinal, measure FROM prepared WHERE family = 'BEV'
+"""

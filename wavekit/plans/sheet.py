@@ -12,6 +12,9 @@ from wavekit.operators.compare import (
 )
 from wavekit.operators.reshape import unpivot_registry
 from wavekit.plans.inputs import WaveInputs
+from wavekit.plans.sql_common import (
+    DIMENSION_LIST, REGISTRY_CTE, SUMMARY_ROWS_CTE, group_sums_cte,
+)
 from wavekit.sources.mapping import mapping_split as split_sheet
 from wavekit.sources.summary import CBA_CURR, CBA_PREV, CELL, drop_empty_columns as drop_empty
 from wavekit.sources.tables import MAPPING, read_table
@@ -83,3 +86,55 @@ def unpivot_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     long = unpivot_registry(inputs.summary, [CELL], inputs.sheet.registry(),
                             "measure", "value", "family")
     return long.select(CELL, "measure", "family", "value")
+
+
+# DuckDB statements of what the sheet jobs return.
+
+_SHEET_CTES = (SUMMARY_ROWS_CTE + "," + REGISTRY_CTE + ","
+               + "sheet AS (SELECT * RENAME (Std_Cell AS CELLNAME) FROM summary_rows),"
+               + group_sums_cte("sheet", "registry"))
+
+SUMMARY_LOAD_SQL = f"WITH {SUMMARY_ROWS_CTE} SELECT * FROM summary_rows"
+
+MAPPING_SPLIT_SQL = """
+SELECT * FROM (
+    SELECT 'region' AS list, ordinal, STD_MBD_ToolOutput AS code, STD_MBD_SF AS label FROM code_map
+    UNION ALL SELECT 'urbanity', ordinal, Urbanity_ToolOutput, Urbanity_SF FROM code_map
+    UNION ALL SELECT 'outlet_type', ordinal, Oulet_Type_Name_ToolOutput, Oulet_Type_Name_SF FROM code_map
+    UNION ALL SELECT 'registry', ordinal, "Columns", "Index" FROM code_map
+) WHERE code IS NOT NULL OR label IS NOT NULL
+"""
+
+ABSOLUTE_DIFFERENCES_SQL = f"""
+WITH {_SHEET_CTES}
+SELECT STD_MBD, Urbanity, a || ' vs ' || b AS label, family, sa - sb AS value FROM pair_values
+"""
+
+RELATIVE_DIFFERENCES_SQL = f"""
+WITH {_SHEET_CTES}
+SELECT STD_MBD, Urbanity, '% ' || a || ' vs ' || b AS label, family,
+       (sa / nullif(sb, 0) - 1) * 100 AS value
+FROM pair_values
+"""
+
+SHARE_OF_TOTAL_SQL = f"""
+WITH {_SHEET_CTES}
+SELECT STD_MBD, Urbanity, measure || '_UniContri' AS label, share AS value FROM shares
+"""
+
+GROWTH_RATIO_SQL = f"""
+WITH {SUMMARY_ROWS_CTE}
+SELECT Std_Cell, CBA_PREV_COUNTS, CBA_CURR_YR,
+       CBA_CURR_YR / nullif(CBA_PREV_COUNTS, 0) - 1 AS growth
+FROM summary_rows
+"""
+
+UNPIVOT_MEASURES_SQL = f"""
+WITH {SUMMARY_ROWS_CTE}, {REGISTRY_CTE},
+long AS (
+    SELECT * FROM (SELECT * EXCLUDE ({DIMENSION_LIST}) FROM summary_rows) AS wide
+    UNPIVOT INCLUDE NULLS (value FOR measure IN (COLUMNS(* EXCLUDE (Std_Cell))))
+)
+SELECT l.Std_Cell, r.measure, r.family, l.value
+FROM long l JOIN registry r ON l.measure = r.measure
+"""

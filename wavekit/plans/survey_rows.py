@@ -17,6 +17,7 @@ from wavekit.operators.standardise import (
     OUTLET_LABEL, REGION_LABEL, URBANITY_LABEL, apply_crosswalk as lookup, for_wave, label_survey,
 )
 from wavekit.plans.inputs import DEFAULT_WAVE, WaveInputs
+from wavekit.plans.sql_common import LABELLED_CTE
 from wavekit.sources.mapping import REGION
 
 HANDLER_FLAGS = ("BEV_HAND", "CIG_HAND")
@@ -62,3 +63,27 @@ def filter_flag(spark: SparkSession, tables_dir: str, wave: str = DEFAULT_WAVE,
     rows = for_wave(WaveInputs(spark, tables_dir).survey, wave).where(F.col(flag) == 1)
     return rows.select("RECORD_ID", "PSU", nan_to_null("UNIVERSE").alias("UNIVERSE"),
                        *HANDLER_FLAGS)
+
+
+# DuckDB statements of what the row-level jobs return.
+
+ROUND_HALF_EVEN_SQL = """
+SELECT RECORD_ID, CASE WHEN isnan(UNIVERSE) THEN NULL ELSE UNIVERSE END AS UNIVERSE,
+       round_even(CASE WHEN isnan(UNIVERSE) THEN NULL ELSE UNIVERSE END, 0) AS rounded
+FROM outlet_survey
+"""
+
+STRATUM_PREFIX_SQL = """
+SELECT RECORD_ID, PSU_STRATUM, split_part(coalesce(PSU_STRATUM, 'nan'), '-', 1) AS urbanity_code
+FROM outlet_survey
+"""
+
+APPLY_CROSSWALK_SQL = f"WITH {LABELLED_CTE} SELECT RECORD_ID, GEO_CODE, region FROM labelled"
+
+CELL_KEY_SQL = f"WITH {LABELLED_CTE} SELECT RECORD_ID, cell AS CELLNAME FROM labelled"
+
+FILTER_FLAG_SQL = f"""
+SELECT RECORD_ID, PSU, CASE WHEN isnan(UNIVERSE) THEN NULL ELSE UNIVERSE END AS UNIVERSE,
+       BEV_HAND, CIG_HAND
+FROM outlet_survey WHERE WAVE = '{DEFAULT_WAVE}' AND BEV_HAND = 1
+"""
