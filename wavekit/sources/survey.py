@@ -91,7 +91,7 @@ def typed_survey(df: DataFrame) -> DataFrame:
     if mismatched:
         bad = df.agg(*[
             F.sum(F.when(col_of(f.name).isNotNull()
-                         & F.try_cast(col_of(f.name), f.dataType).isNull(), 1).otherwise(0))
+                         & col_of(f.name).try_cast(f.dataType).isNull(), 1).otherwise(0))
             .alias(f.name) for f in mismatched]).first()
         failing = [f.name for f in mismatched if bad[f.name]]
         if failing:
