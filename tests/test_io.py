@@ -104,3 +104,32 @@ def test_ingest_round_trip_keeps_rows_and_text(spark, scratch):
     assert back[0]["UNIVERSE"] is None and back[0]["INTERVIEWER_NOTE"] == "é\n  x"
     assert back[0]["GEO_CODE"] == "GV07 " and back[0]["PSU_STRATUM"] == " 1-04"
     assert back[2]["WAVE"] is None and back[2]["UNIVERSE"] == -3.0
+
+
+def _write_csv(df, target):
+    (df.coalesce(1).write.option("header", True).option("nullValue", "").option("emptyValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("escape", '"').csv(target))
+
+
+def test_summary_loads_from_a_csv_export(spark, tiny, scratch):
+    from compare import spark_rows
+    from wavekit.sources.summary import scan_summary
+
+    parquet = scan_summary(spark, f"{tiny}/cell_summary.parquet")
+    _write_csv(spark.read.parquet(f"{tiny}/cell_summary.parquet"), f"{scratch}/summary")
+    csv = scan_summary(spark, f"{scratch}/summary", fmt="csv")
+    assert csv.schema == parquet.schema
+    assert spark_rows(csv) == spark_rows(parquet)
+
+
+def test_mapping_csv_without_ordinal_numbers_rows_in_file_order(spark, tiny, scratch):
+    from compare import spark_rows
+    from wavekit.sources.mapping import scan_mapping
+
+    sheet = spark.read.parquet(f"{tiny}/code_map.parquet")
+    _write_csv(sheet.orderBy("ordinal").drop("ordinal"), f"{scratch}/mapping")
+    got = scan_mapping(spark, f"{scratch}/mapping", fmt="csv")
+    want = scan_mapping(spark, f"{tiny}/code_map.parquet")
+    assert got.columns == want.columns
+    assert spark_rows(got) == spark_rows(want)

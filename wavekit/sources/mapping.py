@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wavekit.functions import strip_whitespace
+from wavekit.functions import col_of, strip_whitespace
+from wavekit.sources.tables import read_sheet_csv
 
 REGION = "region"
 URBANITY = "urbanity"
@@ -55,6 +56,29 @@ def mapping_split(code_map: DataFrame) -> DataFrame:
             .select("list", "ordinal", "code", "label"))
 
 
+def scan_mapping(spark: SparkSession, path: str, fmt: str = "parquet",
+                 max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Load the mapping sheet from Parquet or a CSV export, with its row order.
+
+    The eight list columns are read as text.  A sheet without an ``ordinal``
+    column gets one from file order: a multi-line CSV read keeps each file
+    whole in one task, so the position within the task is the sheet row.
+    Numbering needs one ordered pass, which is only taken for sheet-sized
+    input of at most ``max_rows`` rows.
+    """
+    raw = read_sheet_csv(spark, path) if fmt == "csv" else spark.read.format(fmt).load(path)
+    lists = [c for c in raw.columns if c != "ordinal"]
+    text = [col_of(c).cast("string").alias(c) for c in lists]
+    if "ordinal" in raw.columns:
+        return raw.select(*text, F.col("ordinal").cast("int").alias("ordinal"))
+    if raw.limit(max_rows + 1).count() > max_rows:
+        raise ValueError(f"mapping sheet has more than {max_rows} rows and no ordinal column")
+    placed = raw.select(*text, F.input_file_name().alias("_file"),
+                        F.monotonically_increasing_id().alias("_pos"))
+    order = Window.orderBy("_file", "_pos")
+    return placed.select(*[col_of(c) for c in lists], (F.row_number().over(order) - 1).cast("int").alias("ordinal"))
+
+
 @dataclass(frozen=True)
 class RegistryEntry:
     """One measure of the registry: its position, name and family."""

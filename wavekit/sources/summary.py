@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wavekit.functions import col_of
 from wavekit.functions.scalars import strip_header
+from wavekit.sources.tables import read_sheet_csv
 
 CELL = "Std_Cell"
 CELLNAME = "CELLNAME"
@@ -60,6 +61,15 @@ def summary_frame(raw: DataFrame) -> DataFrame:
     return df.select(*typed).na.drop(how="all")
 
 
+def scan_summary(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Load the cell summary sheet from Parquet or a CSV export, typed and cleaned."""
+    if fmt == "csv":
+        raw = read_sheet_csv(spark, path)
+    else:
+        raw = spark.read.format(fmt).load(path)
+    return summary_frame(raw)
+
+
 def numeric_columns(summary: DataFrame) -> list[str]:
     """Names of the summary's numeric columns, in sheet order."""
     return [f.name for f in summary.schema.fields if isinstance(f.dataType, T.NumericType)]
