@@ -35,6 +35,7 @@ CASES = [
     (jobs.cell_totals_stream, history.WAVE_HISTORY_TOTALS_SQL),
     (history.national_wave_totals, history.NATIONAL_WAVE_TOTALS_SQL),
     (history.summary_reconciliation, history.SUMMARY_RECONCILIATION_SQL),
+    (history.cell_wave_growth, history.CELL_WAVE_GROWTH_SQL),
     (history.late_rows_by_wave, history.LATE_ROWS_BY_WAVE_SQL),
     (history.late_row_restatement, history.LATE_ROW_RESTATEMENT_SQL),
     (history.wave_label_audit, history.WAVE_LABEL_AUDIT_SQL),

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wavekit.functions import col_of, strip_whitespace
+from wavekit.functions import col_of, growth_ratio, strip_whitespace
 from wavekit.operators.reshape import unpivot_registry
 from wavekit.operators.standardise import standardise
 from wavekit.operators.totals import cell_totals, total_sum
@@ -78,6 +78,35 @@ def summary_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     return totals.groupBy("CELLNAME").agg(*cols)
 
 
+def cell_wave_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cell and schedule wave, the change in universe since the previous wave.
+
+    The previous wave is the one before in calendar order (wave_seq, then
+    label).  One row per cell and schedule wave that has a previous wave and
+    in which the cell has rows; previous_total is NULL when the cell had no
+    row in the previous wave, and growth is a fraction, NULL when the
+    previous total is missing or 0.  The window runs per cell, so each of its
+    partitions holds at most one row per wave.
+    """
+    inputs = WaveInputs(spark, tables_dir)
+    calendar = Window.orderBy("wave_seq", "wave")
+    sched = inputs.schedule.select(F.col("wave").alias("_wave"), "wave_seq",
+                                   F.lag("wave").over(calendar).alias("previous_wave"))
+    small = inputs.schedule.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
+    sched = F.broadcast(sched) if small else sched
+    totals = cell_totals(history_rows(inputs), keys=("WAVE", "CELLNAME"))
+    rows = totals.join(sched, totals["WAVE"] == sched["_wave"], "inner")
+    per_cell = Window.partitionBy("CELLNAME").orderBy("wave_seq", "_wave")
+    seen_before = F.lag("_wave").over(per_cell) == F.col("previous_wave")
+    previous_total = F.when(seen_before, F.lag("total").over(per_cell))
+    out = rows.select("CELLNAME", F.col("_wave").alias("wave"), "wave_seq", "previous_wave",
+                      "total", previous_total.alias("previous_total"))
+    return (out.where(F.col("previous_wave").isNotNull())
+            .select("CELLNAME", "wave", "wave_seq", "previous_wave", "total", "previous_total",
+                    (F.col("total") - F.col("previous_total")).alias("change"),
+                    growth_ratio("total", "previous_total").alias("growth")))
+
+
 _PATTERNS = ((re.compile(r"^(.+)_UE_all$"), "total"),
              (re.compile(r"^Bev_(.+)$"), "bev"),
              (re.compile(r"^Tob_(.+)$"), "tob"))
@@ -224,6 +253,20 @@ compared AS (
 SELECT *, survey_value - sheet_value AS difference FROM compared
 """
 
+CELL_WAVE_GROWTH_SQL = f"""
+WITH {_HISTORY_CTE},
+calendar AS (
+    SELECT wave, wave_seq, lag(wave) OVER (ORDER BY wave_seq, wave) AS previous_wave
+    FROM wave_schedule
+)
+SELECT h.CELLNAME, c.wave, c.wave_seq, c.previous_wave, h.total, p.total AS previous_total,
+       h.total - p.total AS change, h.total / nullif(p.total, 0) - 1 AS growth
+FROM history h
+JOIN calendar c ON h.WAVE = c.wave
+LEFT JOIN history p ON p.WAVE = c.previous_wave AND p.CELLNAME = h.CELLNAME
+WHERE c.previous_wave IS NOT NULL
+"""
+
 LATE_ROWS_BY_WAVE_SQL = """
 WITH per_wave AS (
     SELECT w.wave,
