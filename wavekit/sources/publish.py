@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wavekit.functions import col_of, decimal_text
+from wavekit.session import checkpoint_dir
 
 # A single CSV file is written by one task; above this many rows the export
 # is split into part files that each carry the header.
@@ -62,10 +63,13 @@ def export_csv_with_header(df: DataFrame, target: str, *, inputs: tuple[str, ...
     quoted with doubled inner quotes; blanks around values are kept; numbers
     are written as plain decimal text.  A table up to SINGLE_FILE_MAX_ROWS
     rows is one file; a larger one is a folder of part files, each with the
-    header.
+    header.  The table is checkpointed to reliable storage first, so the row
+    count and the write read the same materialised rows and the work behind
+    the table runs once.
     """
     check_not_input(target, inputs)
-    text = _as_text(df)
+    checkpoint_dir(df.sparkSession)
+    text = _as_text(df).checkpoint(eager=True)
     rows = text.limit(SINGLE_FILE_MAX_ROWS + 1).count()
     if rows <= SINGLE_FILE_MAX_ROWS:
         text = text.coalesce(1)
