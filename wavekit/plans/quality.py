@@ -82,10 +82,16 @@ def duplicate_records_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cell_totals_current_records(spark: SparkSession, tables_dir: str,
                                 wave: str | None = DEFAULT_WAVE) -> DataFrame:
-    """This wave's cell totals from the current version of each record only."""
+    """This wave's cell totals from the current version of each record only.
+
+    The free-text note takes no part in the totals, so it is dropped before
+    the versions are reduced: the shuffle by RECORD_ID then carries no note
+    text, and versions that differ only in their note give the same totals.
+    """
     inputs = WaveInputs(spark, tables_dir)
     wave = inputs.resolve_wave(wave)
-    current = for_wave(latest_versions(inputs.survey), wave)
+    survey = inputs.survey.drop("INTERVIEWER_NOTE")
+    current = for_wave(latest_versions(survey), wave)
     return cell_totals(standardise(current, inputs.sheet))
 
 
