@@ -61,3 +61,21 @@ def con(folder):
 def test_job_matches_sql(spark, folder, con, job, sql):
     problem = diff(job(spark, folder), con, sql)
     assert problem is None, problem
+
+
+def rebuild_sql(con) -> str:
+    """DuckDB statement of the rebuilt summary for the waves this folder's calendar holds."""
+    waves = [r[0] for r in con.execute("SELECT wave FROM wave_schedule ORDER BY wave_seq").fetchall()]
+    cols = []
+    for w in waves:
+        cols += [f"max(CASE WHEN WAVE = '{w}' THEN total END) AS \"{w}_UE_all\"",
+                 f"max(CASE WHEN WAVE = '{w}' THEN bev END) AS \"Bev_{w}\"",
+                 f"max(CASE WHEN WAVE = '{w}' THEN tob END) AS \"Tob_{w}\""]
+    listed = ", ".join(f"'{w}'" for w in waves)
+    return (f"WITH h AS ({history.WAVE_HISTORY_TOTALS_SQL}) "
+            f"SELECT CELLNAME, {', '.join(cols)} FROM h WHERE WAVE IN ({listed}) GROUP BY CELLNAME")
+
+
+def test_summary_rebuild_matches_sql(spark, folder, con):
+    problem = diff(history.summary_rebuild(spark, folder), con, rebuild_sql(con))
+    assert problem is None, problem
