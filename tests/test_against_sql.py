@@ -6,6 +6,8 @@ import pytest
 
 from compare import diff, duckdb_over
 from wavekit.plans import exports, history, quality, report, sheet, survey_rows
+from wavekit.plans.inputs import DEFAULT_WAVE
+from wavekit.plans.sql_common import extended_summary_cte, prepared_registry_cte
 from wavekit.streaming import jobs
 
 CASES = [
@@ -79,3 +81,36 @@ def rebuild_sql(con) -> str:
 def test_summary_rebuild_matches_sql(spark, folder, con):
     problem = diff(history.summary_rebuild(spark, folder), con, rebuild_sql(con))
     assert problem is None, problem
+
+
+def comparison_wide_sql(con) -> str:
+    """DuckDB statement of the wide comparison, its columns derived from DuckDB's registry."""
+    prepared = f"WITH {prepared_registry_cte(DEFAULT_WAVE)} SELECT measure, family FROM prepared ORDER BY ordinal"
+    entries = [(m, f) for m, f in con.execute(prepared).fetchall() if m is not None]
+    by_family = {fam: [m for m, f in entries if f == fam] for fam in ("FMCG", "BEV", "TOB")}
+    summed = []
+    for fam in ("FMCG", "BEV", "TOB"):
+        summed += [m for m in by_family[fam] if m not in summed]
+    summed += [c for c in ("CBA_PREV_COUNTS", "CBA_CURR_YR") if c not in summed]
+    pairs = [(a, b) for fam in ("FMCG", "BEV", "TOB")
+             for a, b in zip(by_family[fam], by_family[fam][1:])]
+
+    def q(name):
+        return '"' + name.replace('"', '""') + '"'
+
+    sums = ", ".join(f"sum(coalesce({q(m)}, 0))::DOUBLE AS {q(m)}" for m in summed)
+    cols = ["STD_MBD", "Urbanity", *[q(m) for m in summed],
+            'CBA_CURR_YR / nullif(CBA_PREV_COUNTS, 0) - 1 AS "% CBA Growth"']
+    cols += [f"{q(a)} - {q(b)} AS {q(a + ' vs ' + b)}" for a, b in pairs]
+    cols += [f"({q(a)} / nullif({q(b)}, 0) - 1) * 100 AS {q('% ' + a + ' vs ' + b)}" for a, b in pairs]
+    cols += [f"{q(m)} / nullif(sum({q(m)}) OVER (), 0) * 100 AS {q(m + '_UniContri')}"
+             for m in by_family["FMCG"]]
+    return (f"WITH {extended_summary_cte(DEFAULT_WAVE)}, "
+            f"groups AS (SELECT coalesce(STD_MBD, '0') AS STD_MBD, coalesce(Urbanity, '0') AS Urbanity, "
+            f"{sums} FROM extended GROUP BY ALL) "
+            f"SELECT {', '.join(cols)} FROM groups")
+
+
+def test_comparison_wide_matches_sql(spark, folder, con):
+    problem = diff(report.comparison_wide(spark, folder), con, comparison_wide_sql(con))
+    assert problem is None, problem
