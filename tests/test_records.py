@@ -92,3 +92,20 @@ def test_psu_sketch_within_five_percent(spark, sf001):
         n, psus = exact[r["CELLNAME"]]
         assert r["n_rows"] == n
         assert abs(r["psu_estimate"] - psus) <= 0.05 * psus
+
+
+def test_spreading_buckets_over_files_keeps_the_table(spark, sf001):
+    import glob
+    import os
+    import tempfile
+
+    survey = spark.read.parquet(f"{sf001}/outlet_survey.parquet")
+    root = tempfile.mkdtemp(prefix="wavekit-files-")
+    merge_into_curated(survey, f"{root}/one", n_buckets=4)
+    merge_into_curated(survey, f"{root}/three", n_buckets=4, files_per_bucket=3)
+    one, three = read_curated(spark, f"{root}/one"), read_curated(spark, f"{root}/three")
+    assert fixed_part(one) == fixed_part(three)
+    assert one.count() == three.count()
+    for bucket in glob.glob(f"{root}/three/_bucket=*"):
+        files = [f for f in os.listdir(bucket) if f.endswith(".parquet")]
+        assert 1 <= len(files) <= 3

@@ -28,6 +28,11 @@ def bucket_of(n_buckets: int):
     return F.pmod(F.xxhash64(F.col(KEY)), F.lit(n_buckets)).cast("int")
 
 
+def file_of(files_per_bucket: int):
+    """Which of a bucket's files a record goes to; independent of its bucket."""
+    return F.pmod(F.xxhash64(F.col(KEY), F.lit("file")), F.lit(files_per_bucket))
+
+
 def read_curated(spark: SparkSession, path: str) -> DataFrame | None:
     """The curated table without its bucket column, or None if it does not exist yet."""
     try:
@@ -37,14 +42,16 @@ def read_curated(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def merge_into_curated(updates: DataFrame, path: str, *, n_buckets: int = DEFAULT_BUCKETS,
-                       inputs: tuple[str, ...] = ()) -> None:
+                       files_per_bucket: int = 1, inputs: tuple[str, ...] = ()) -> None:
     """Upsert survey rows into the curated table at ``path`` by RECORD_ID.
 
     An older version never replaces a newer one: the kept row is always the
     greatest under the version order (latest SUBMITTED_AT, then greatest
     UNIVERSE, then the whole row).  The merged buckets are checkpointed to
     reliable storage before they replace the old ones, so the write never
-    reads the files it is replacing.
+    reads the files it is replacing.  Each bucket is written by
+    ``files_per_bucket`` tasks, one file each, so a large bucket is not left to
+    a single task.
     """
     check_not_input(path, inputs)
     spark = updates.sparkSession
@@ -60,13 +67,14 @@ def merge_into_curated(updates: DataFrame, path: str, *, n_buckets: int = DEFAUL
         staged = merged.withColumn(BUCKET, bucket_of(n_buckets))
     checkpoint_dir(spark)
     staged = staged.checkpoint(eager=True)
-    (staged.repartition(BUCKET).sortWithinPartitions(KEY)
+    (staged.repartition(n_buckets * files_per_bucket, BUCKET, file_of(files_per_bucket))
+     .sortWithinPartitions(KEY)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
 
 
 def survey_merge_latest(spark: SparkSession, tables_dir: str, curated_path: str | None = None,
-                        n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                        n_buckets: int = DEFAULT_BUCKETS, files_per_bucket: int = 1) -> DataFrame:
     """Upsert every survey row into a curated table and return the table.
 
     Without ``curated_path`` the table goes to a fresh folder under the
@@ -74,5 +82,6 @@ def survey_merge_latest(spark: SparkSession, tables_dir: str, curated_path: str
     """
     inputs = WaveInputs(spark, tables_dir)
     path = curated_path or work_dir(spark, "curated")
-    merge_into_curated(inputs.survey, path, n_buckets=n_buckets, inputs=inputs.paths)
+    merge_into_curated(inputs.survey, path, n_buckets=n_buckets, files_per_bucket=files_per_bucket,
+                       inputs=inputs.paths)
     return read_curated(spark, path)

@@ -57,14 +57,16 @@ def start_cell_totals(stream: DataFrame, sheet: MappingSheet, totals_path: str,
 
 
 def start_survey_upsert(stream: DataFrame, curated_path: str, checkpoint: str,
-                        n_buckets: int = DEFAULT_BUCKETS, available_now: bool = True):
+                        n_buckets: int = DEFAULT_BUCKETS, files_per_bucket: int = 1,
+                        available_now: bool = True):
     """Start the query that upserts every micro-batch into the curated table.
 
     A micro-batch replayed after a failure is merged again with the same
     result, since the merge keeps the greatest version and is idempotent.
     """
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        merge_into_curated(batch, curated_path, n_buckets=n_buckets)
+        merge_into_curated(batch, curated_path, n_buckets=n_buckets,
+                           files_per_bucket=files_per_bucket)
 
     writer = (stream.writeStream.foreachBatch(upsert)
               .option("checkpointLocation", checkpoint))
