@@ -85,15 +85,15 @@ def cell_wave_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     label).  One row per cell and schedule wave that has a previous wave and
     in which the cell has rows; previous_total is NULL when the cell had no
     row in the previous wave, and growth is a fraction, NULL when the
-    previous total is missing or 0.  The window runs per cell, so each of its
-    partitions holds at most one row per wave.
+    previous total is missing or 0.  The calendar, ordered in one pass, must
+    be calendar-sized; the per-cell window holds at most one row per wave.
     """
     inputs = WaveInputs(spark, tables_dir)
+    if inputs.schedule.limit(MAX_BROADCAST_ROWS + 1).count() > MAX_BROADCAST_ROWS:
+        raise ValueError(f"wave schedule has more than {MAX_BROADCAST_ROWS} waves")
     calendar = Window.orderBy("wave_seq", "wave")
-    sched = inputs.schedule.select(F.col("wave").alias("_wave"), "wave_seq",
-                                   F.lag("wave").over(calendar).alias("previous_wave"))
-    small = inputs.schedule.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
-    sched = F.broadcast(sched) if small else sched
+    sched = F.broadcast(inputs.schedule.select(F.col("wave").alias("_wave"), "wave_seq",
+                                               F.lag("wave").over(calendar).alias("previous_wave")))
     totals = cell_totals(history_rows(inputs), keys=("WAVE", "CELLNAME"))
     rows = totals.join(sched, totals["WAVE"] == sched["_wave"], "inner")
     per_cell = Window.partitionBy("CELLNAME").orderBy("wave_seq", "_wave")
