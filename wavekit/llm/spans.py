@@ -54,8 +54,11 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(column: pa.Array, size: int = 1 << 22):
-    """Cut an Arrow text column into runs of whole texts of about `size` bytes, to bound memory."""
-    sizes = np.cumsum(pa.compute.binary_length(column.fill_null("")).to_numpy(zero_copy_only=False))
+    """Cut an Arrow text column into runs of whole texts of about `size` bytes, to bound memory.
+
+    Each text counts as 1 kB more, so runs of short texts stay bounded too.
+    """
+    sizes = np.cumsum(pa.compute.binary_length(column.fill_null("")).to_numpy(zero_copy_only=False).astype(np.int64) + 1024)
     begin = 0
     while begin < len(column):
         before = sizes[begin - 1] if begin else 0
