@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wavekit.session import checkpoint_dir
 
@@ -11,3 +12,11 @@ def saved(df: DataFrame) -> DataFrame:
     """The same rows, computed once and read back from the shared checkpoint folder."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint()
+
+
+BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """A saved table of a few numbers a row: broadcast up to `max_rows` rows, else left to a shuffle join."""
+    return F.broadcast(df) if df.count() <= max_rows else df
