@@ -16,7 +16,7 @@ def components(links: DataFrame) -> DataFrame:
     never grows, and a hot node's links shrink to one each. Each pass is
     checkpointed, so a lost executor repeats one pass at most.
     """
-    edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges = saved(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     seen = None
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
