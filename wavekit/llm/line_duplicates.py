@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from wavekit.llm.graph import components
 from wavekit.llm.lineage import broadcast_if_small, saved
 from wavekit.llm.near_duplicates import lowest_labels, whole_groups
-from wavekit.llm.spans import mix, ragged_index, slices, span_hashes, text_bytes
+from wavekit.llm.spans import SpanHasher, mix, slices, text_bytes
 
 MIN_BYTES = 40
 MAX_EDITS = 2
@@ -35,7 +35,7 @@ def line_spans(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndar
     return starts, ends, owner
 
 
-def filing_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, edits: int) -> np.ndarray:
+def filing_keys(hashed: SpanHasher, starts: np.ndarray, ends: np.ndarray, edits: int) -> np.ndarray:
     """Hashes under which each line is filed, one column for each length, segment and shift."""
     keys = []
     for less in range(edits + 1):
@@ -44,13 +44,16 @@ def filing_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, edits: i
             a, b = i * length // (edits + 1), (i + 1) * length // (edits + 1)
             for shift in range(max(-i, less - edits + i), min(i, less + edits - i) + 1):
                 at = np.clip(starts + a + shift, starts, ends - (b - a))
-                found = span_hashes(data, at, at + b - a)
+                found = hashed(at, at + b - a)
                 keys.append(mix(found + mix(length.astype(np.uint64) * np.uint64(edits + 1) + np.uint64(i))))
     return np.stack(keys, axis=1)
 
 
-def lines_of(edits: int, min_bytes: int):
-    """Rows (line hash, id, line number, keys) for the lines of at least min_bytes."""
+LINE_COLUMNS = "line long, id long, number int, size int"
+
+
+def lines_of(min_bytes: int, edits: int | None = None):
+    """Rows of LINE_COLUMNS for the lines of at least min_bytes, with their filing keys if `edits` is given."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -63,11 +66,15 @@ def lines_of(edits: int, min_bytes: int):
                 starts, ends, owner, number = starts[long], ends[long], owner[long], number[long]
                 ids = batch["id"].slice(done, len(part)).take(pa.array(owner))
                 done += len(part)
-                keys = filing_keys(data, starts, ends, edits).view(np.int64)
-                offsets = np.arange(len(starts) + 1, dtype=np.int32) * keys.shape[1]
-                hashes = span_hashes(data, starts, ends).view(np.int64)
-                columns = [pa.array(hashes), ids, pa.array(number.astype(np.int32)), pa.array((ends - starts).astype(np.int32)), pa.ListArray.from_arrays(offsets, keys.ravel())]
-                yield pa.RecordBatch.from_arrays(columns, ["line", "id", "number", "size", "keys"])
+                hashed = SpanHasher(data)
+                columns = [pa.array(hashed(starts, ends).view(np.int64)), ids, pa.array(number.astype(np.int32)), pa.array((ends - starts).astype(np.int32))]
+                names = ["line", "id", "number", "size"]
+                if edits is not None:
+                    keys = filing_keys(hashed, starts, ends, edits).view(np.int64)
+                    offsets = np.arange(len(starts) + 1, dtype=np.int32) * keys.shape[1]
+                    columns.append(pa.ListArray.from_arrays(offsets, keys.ravel()))
+                    names.append("keys")
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     return listed
 
@@ -146,22 +153,22 @@ def repeated_lines(docs: DataFrame, key: str, text: str, edits: int = MAX_EDITS,
     dealt into blocks, differently for each segment that they share.
     """
     rows = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    lines = rows.mapInArrow(lines_of(edits, min_bytes), "line long, id long, number int, size int, keys array<long>")
-    filed = lines.select("line", F.explode("keys").alias("node")).distinct()
-    group = Window.partitionBy("node")
-    shared = filed.select("node", "line", F.count("*").over(group).alias("n")).where("n > 1")
-    shared = saved(shared.select("line", F.when(F.col("n") <= GROUP_ROWS, F.col("node")).otherwise(F.xxhash64("node", F.pmod(F.xxhash64("line", "node"), F.ceil(F.col("n") / GROUP_ROWS * 2)))).alias("node")))
-    places = saved(lines.groupBy("line").agg(F.min(F.struct("id", "number")).alias("at"), F.count("*").alias("n")))
+    filed = rows.mapInArrow(lines_of(min_bytes, edits), LINE_COLUMNS + ", keys array<long>")
+    places = saved(filed.groupBy("line").agg(F.min(F.struct("id", "number")).alias("at"), F.count("*").alias("n"), F.first("keys").alias("keys")))
+    nodes = places.select("line", F.explode(F.array_distinct("keys")).alias("node"))
+    shared = nodes.select("node", "line", F.count("*").over(Window.partitionBy("node")).alias("n")).where("n > 1")
+    block = F.xxhash64("node", F.pmod(F.xxhash64("line", "node"), F.ceil(F.col("n") / GROUP_ROWS * 2)))
+    shared = saved(shared.select("line", F.when(F.col("n") <= GROUP_ROWS, F.col("node")).otherwise(block).alias("node")))
 
     wanted = saved(places.join(shared.select("line").distinct(), "line", "left_semi").select("line", "at.*"))
     texts = rows.join(broadcast_if_small(wanted), "id").select("line", F.split("text", "\n")[F.col("number")].alias("text")).dropDuplicates(["line"])
-    grouped = shared.join(texts, "line").repartition("node").sortWithinPartitions("node")
-    near = components(saved(grouped.mapInArrow(alike_lines(edits), "a long, b long").distinct()))
+    grouped = shared.join(saved(texts), "line").repartition("node").sortWithinPartitions("node")
+    near = components(grouped.mapInArrow(alike_lines(edits), "a long, b long"))
 
     first = near.join(places, near.node == places.line).groupBy("component").agg(F.min("at").alias("first"))
     classes = places.join(near.join(first, "component").select(F.col("node").alias("line"), "first"), "line", "left")
     repeats = saved(classes.where("n > 1 OR first <> at").select("line", F.coalesce("first", "at").alias("first")))
-    found = lines.select("line", "id", "number", "size").join(broadcast_if_small(repeats), "line")
+    found = rows.mapInArrow(lines_of(min_bytes), LINE_COLUMNS).join(broadcast_if_small(repeats), "line")
     return found.where("struct(id, number) <> first").select(F.col("id").alias(key), "number", "size")
 
 

@@ -32,11 +32,21 @@ def powers(base: int, n: int) -> np.ndarray:
     return _powers[base][:n]
 
 
+class SpanHasher:
+    """64-bit hashes of byte ranges of `data`; equal bytes give equal hashes, also across arrays."""
+
+    def __init__(self, data: np.ndarray):
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(BYTE_VALUES[data] * powers(BASE, len(data)), out=self.sums[1:])
+        self.shift = powers(BASE_INVERSE, len(data) + 1)
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.sums[ends] - self.sums[starts]) * self.shift[starts] + (ends - starts).astype(np.uint64))
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hash of data[start:end] for every range; equal bytes give equal hashes."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_VALUES[data] * powers(BASE, len(data)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * powers(BASE_INVERSE, len(data) + 1)[starts] + (ends - starts).astype(np.uint64))
+    """SpanHasher for one use."""
+    return SpanHasher(data)(starts, ends)
 
 
 def ragged_index(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
