@@ -30,8 +30,8 @@ import numpy as np
 
 from wavekit.llm.spans import ragged_index, span_hashes
 
-SLICE_BYTES = 1 << 22
-MAX_PAIRS = 1 << 21
+SLICE_BYTES = 1 << 21
+MAX_PAIRS = 1 << 20
 
 # Character symbols of the splitter.
 LETTER, NUMBER, OTHER, QUOTE1, QUOTE2, BLANK_MORE, SPACE_LAST, BLANK_LAST = range(8)
@@ -114,7 +114,7 @@ class Transducer:
             for n in range(1, len(token) + 1):
                 self.nodes.setdefault(token[:n], len(self.nodes))
         self.strings = list(self.nodes)
-        self.goto = np.full(len(self.nodes) * 256, -1, np.int32)
+        self.goto = np.zeros(len(self.nodes) * 256, np.int32)  # next node + 1; pages never used take no memory
         self.token_len = np.zeros(len(self.rank), np.int64)
         self.shorter = np.zeros(len(self.rank), np.int64)  # the longest entry that is a proper suffix
         for token, i in self.ids.items():
@@ -124,11 +124,11 @@ class Transducer:
 
     def _compile(self, node: int, byte: int) -> None:
         grown = self.strings[node] + bytes([byte])
-        self.goto[node * 256 + byte] = next(self.nodes[grown[k:]] for k in range(len(grown) + 1) if grown[k:] in self.nodes)
+        self.goto[node * 256 + byte] = next(self.nodes[grown[k:]] for k in range(len(grown) + 1) if grown[k:] in self.nodes) + 1
 
     def _forget_pairs(self) -> None:
         self.n_pairs = 0
-        self.pairs = np.zeros(MAX_PAIRS * 4, np.int64)  # open addressing: pair * 2 + whether it fits
+        self.pairs = np.zeros(MAX_PAIRS * 2, np.int64)  # open addressing: pair * 2 + whether it fits
 
     def _stays(self, left: int, right: int) -> bool:
         """Whether the merge list leaves `right` whole after `left` (-1: at the start).
@@ -245,10 +245,11 @@ class Transducer:
             at = begin[:n] + j
             key = node[:n] * 256 + data[at]
             found = self.goto[key]
-            if (found < 0).any():
-                for k in np.unique(key[found < 0]).tolist():
+            if not found.all():
+                for k in np.unique(key[found == 0]).tolist():
                     self._compile(k >> 8, k & 255)
                 found = self.goto[key]
+            found -= 1
             node[:n] = found
             token = self.longest[found]
             before = at + 1 - self.token_len[token]
@@ -263,7 +264,7 @@ class Transducer:
         return count[ends], last[1:]
 
     def _slice(self, texts: list[bytes], want_ids: bool) -> tuple[np.ndarray, np.ndarray | None]:
-        if self.n_pairs > MAX_PAIRS:
+        if self.n_pairs > MAX_PAIRS // 2:
             self._forget_pairs()
         joined = b"".join(texts)
         sizes = np.array([len(t) for t in texts], np.int64)

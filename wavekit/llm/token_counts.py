@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavekit.llm.bpe_transducer import transducer
+from wavekit.llm.spans import slices
 
 CONTEXT_TOKENS = 1024
 
@@ -26,7 +28,8 @@ def count_tokens(text, tokenizer: str):
 
     @F.arrow_udf("long")
     def counted(texts: pa.Array) -> pa.Array:
-        return pa.array(transducer(tokenizer).counts(texts.fill_null("").cast(pa.binary()).to_pylist()))
+        parts = [transducer(tokenizer).counts(part.fill_null("").cast(pa.binary()).to_pylist()) for part in slices(texts)]
+        return pa.array(np.concatenate([np.zeros(0, np.int64), *parts]))
 
     return counted(text)
 
