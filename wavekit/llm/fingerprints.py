@@ -8,13 +8,14 @@ the share of equal minima estimates the overlap of two phrase sets.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 from wavekit.llm.lineage import broadcast_if_small, saved
 from wavekit.llm.spans import SpanHasher, mix, slices
@@ -25,14 +26,18 @@ LEAP = 4
 BUCKET_ROWS = 4096
 
 
-def phrase_ends(text: bytes) -> list[int]:
+def phrase_ends(text: bytes, known: list[int] | None = None) -> list[int]:
     """End of each phrase; the last one may have been seen before.
 
+    `known` are the first phrase ends, if a text with the same beginning has
+    been parsed already.
+
     All beginnings of a phrase are phrases too, so a known start of LEAP bytes
     saves looking up the shorter ones.
     """
-    seen: set[bytes] = set()
-    add, ends, start, size = seen.add, [], 0, len(text)
+    ends = list(known or [])
+    seen = {text[a:b] for a, b in zip([0, *ends], ends)}
+    add, start, size = seen.add, ends[-1] if ends else 0, len(text)
     while start < size:
         end = start + LEAP
         if end >= size or text[start:end] not in seen:
@@ -46,14 +51,13 @@ def phrase_ends(text: bytes) -> list[int]:
     return ends
 
 
-def signatures(texts: list[bytes]) -> list[str]:
-    """HASHES minimum hashes of each phrase set, DIGITS hexadecimal digits each.
+def signatures(texts: list[bytes], ends: list[list[int]]) -> list[str]:
+    """HASHES minimum hashes of the phrase set of each text, parsed at `ends`, with DIGITS hexadecimal digits each.
 
     One hash deals the phrases into HASHES bins and also orders each bin. An
     empty bin takes the value of the next filled one, changed by its distance.
     A text without phrases has zeros.
     """
-    ends = [phrase_ends(t) for t in texts]
     counts = np.array([len(e) for e in ends])
     begin = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
     owner = np.repeat(np.arange(len(texts)), counts)
@@ -79,8 +83,23 @@ def signatures(texts: list[bytes]) -> list[str]:
 @F.arrow_udf(StringType())
 def fingerprint(texts: pa.Array) -> pa.Array:
     """Fingerprint column of a text column; equal texts have equal ones, and null counts as empty."""
-    parts = (signatures(part.fill_null("").cast(pa.binary()).to_pylist()) for part in slices(texts))
-    return pa.array([s for part in parts for s in part], pa.string())
+    parts = (part.fill_null("").cast(pa.binary()).to_pylist() for part in slices(texts))
+    return pa.array([s for part in parts for s in signatures(part, [phrase_ends(t) for t in part])], pa.string())
+
+
+@F.arrow_udf(StructType().add("fingerprint", StringType()).add("edited_fingerprint", StringType()))
+def both_fingerprints(texts: pa.Array, edited: pa.Array, kept: pa.Array) -> pa.Array:
+    """Fingerprints of texts and of edits that share their first `kept` bytes, which are parsed once."""
+    done, first, second = 0, [], []
+    for part in slices(texts):
+        before = part.cast(pa.binary()).to_pylist()
+        after = edited.slice(done, len(part)).cast(pa.binary()).to_pylist()
+        ends = [phrase_ends(t) for t in before]
+        same = [e[: bisect_right(e, k)] for e, k in zip(ends, kept.slice(done, len(part)).to_pylist())]
+        first += signatures(before, ends)
+        second += signatures(after, [phrase_ends(t, e) for t, e in zip(after, same)])
+        done += len(part)
+    return pa.StructArray.from_arrays([pa.array(first, pa.string()), pa.array(second, pa.string())], ["fingerprint", "edited_fingerprint"])
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -125,11 +144,10 @@ def row_below(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def edit_digests(rows: DataFrame) -> DataFrame:
     """Fingerprints of each text, and of it with its last quarter replaced by `head`."""
-    chars = F.length("text")
-    edited = F.concat(F.expr("substr(text, 1, length(text) - length(text) div 4)"), F.col("head"))
-    return rows.select("id", "after", chars.cast("long").alias("n_chars"), "text", edited.alias("edited")).select(
-        "id", "after", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), fingerprint("text").alias("fingerprint"), fingerprint("edited").alias("edited_fingerprint")
-    )
+    start = F.expr("substr(text, 1, length(text) - length(text) div 4)")
+    texts = rows.select("id", "after", "text", F.concat(start, "head").alias("edited"), F.octet_length(start).alias("kept"))
+    prints = texts.withColumn("prints", both_fingerprints("text", "edited", "kept"))
+    return prints.select("id", "after", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), "prints.*")
 
 
 def edit_likeness(docs: DataFrame, key: str, text: str) -> DataFrame:
