@@ -94,18 +94,37 @@ def test_ingest_refuses_missing_or_mistyped_columns(spark, scratch):
 def test_ingest_round_trip_keeps_rows_and_text(spark, scratch):
     rows = [survey_row(1, 1, " 1-04", "GV07 ", "Café", float("nan"), 9, None, note="é\n  x"),
             survey_row(1, 1, " 1-04", "GV07 ", "Café", float("nan"), 9, None, note="é\n  x"),
-            survey_row(2, 2, "5-xx", "gv05", "KIOSK ", -3.0, 1, 1, wave=None)]
+            survey_row(2, 2, "5-xx", "gv05", "KIOSK ", -3.0, 1, 1, wave=None),
+            survey_row(3, 2, "5-xx", "gv05", "KIOSK ", -3.0, 1, 1, wave="")]
     df = spark.createDataFrame(rows, SURVEY_DDL).withColumnRenamed("PSU", " PSU ")
     target = f"{scratch}/typed"
-    assert ingest_survey(df, target) == 3
-    assert os.path.isdir(f"{target}/WAVE=W3")
+    assert ingest_survey(df, target) == 4
+    assert os.path.isdir(f"{target}/wave_folder=W3")
     back = sorted(read_ingested(spark, target).collect(), key=lambda r: r["RECORD_ID"])
-    assert len(back) == 3
+    assert len(back) == 4 and back[3]["WAVE"] == ""
     assert back[0]["UNIVERSE"] is None and back[0]["INTERVIEWER_NOTE"] == "é\n  x"
     assert back[0]["GEO_CODE"] == "GV07 " and back[0]["PSU_STRATUM"] == " 1-04"
     assert back[2]["WAVE"] is None and back[2]["UNIVERSE"] == -3.0
 
 
+def test_ingest_refuses_a_fractional_flag_and_a_filled_target(spark, scratch):
+    rows = spark.createDataFrame([survey_row(1, 1, "1-04", "GV07", "KIOSK", 2.0, 1, 1)], SURVEY_DDL)
+    with pytest.raises(ValueError, match="BEV_HAND"):
+        ingest_survey(rows.withColumn("BEV_HAND", F.lit(1.9)), f"{scratch}/fraction")
+    assert ingest_survey(rows.withColumn("BEV_HAND", F.lit(1.0)), f"{scratch}/filled") == 1
+    with pytest.raises(ValueError, match="already holds"):
+        ingest_survey(rows, f"{scratch}/filled")
+
+
+def test_csv_export_is_one_ordered_file_that_keeps_every_digit(spark, scratch):
+    values = [1.2345678901234567e-15, -3.5e26, 1.25e7, 0.1, None]
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "k int, v double").repartition(4)
+    export_csv_with_header(table, f"{scratch}/digits")
+    lines = "".join(open(f"{scratch}/digits/{f}").read() for f in os.listdir(f"{scratch}/digits") if f.endswith(".csv")).splitlines()
+    assert lines[0] == "k,v" and [x.split(",")[0] for x in lines[1:]] == ["0", "1", "2", "3", "4"]
+    assert [float(x.split(",")[1]) for x in lines[1:5]] == values[:4] and not any("E" in x for x in lines)
+
+
 def _write_csv(df, target):
     (df.coalesce(1).write.option("header", True).option("nullValue", "").option("emptyValue", "")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 import brute
 from wavekit.plans import curation, quality
-from wavekit.plans.curation import merge_into_curated, read_curated
+from wavekit.plans.curation import bucket_folders, merge_into_curated, read_curated
 
 
 @pytest.fixture(scope="module")
@@ -94,18 +94,31 @@ def test_psu_sketch_within_five_percent(spark, sf001):
         assert abs(r["psu_estimate"] - psus) <= 0.05 * psus
 
 
-def test_spreading_buckets_over_files_keeps_the_table(spark, sf001):
-    import glob
-    import os
-    import tempfile
+def test_a_merge_that_stops_before_its_list_changes_nothing(spark, sf001, scratch, monkeypatch):
+    survey = spark.read.parquet(f"{sf001}/outlet_survey.parquet")
+    early, late = survey.where("RECORD_ID % 2 = 0"), survey.where("RECORD_ID % 2 = 1 OR RECORD_ID % 10 = 0")
+    path = f"{scratch}/stopped"
+    merge_into_curated(early, path, n_buckets=4)
+    before = fixed_part(read_curated(spark, path))
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(type(spark), "createDataFrame", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            merge_into_curated(late, path, n_buckets=4)
+    assert fixed_part(read_curated(spark, path)) == before
+    merge_into_curated(late, path, n_buckets=4)
+    merge_into_curated(survey, f"{scratch}/whole", n_buckets=4)
+    assert fixed_part(read_curated(spark, path)) == fixed_part(read_curated(spark, f"{scratch}/whole"))
+
 
+def test_a_merge_reads_only_the_buckets_it_touches(spark, sf001, scratch):
     survey = spark.read.parquet(f"{sf001}/outlet_survey.parquet")
-    root = tempfile.mkdtemp(prefix="wavekit-files-")
-    merge_into_curated(survey, f"{root}/one", n_buckets=4)
-    merge_into_curated(survey, f"{root}/three", n_buckets=4, files_per_bucket=3)
-    one, three = read_curated(spark, f"{root}/one"), read_curated(spark, f"{root}/three")
-    assert fixed_part(one) == fixed_part(three)
-    assert one.count() == three.count()
-    for bucket in glob.glob(f"{root}/three/_bucket=*"):
-        files = [f for f in os.listdir(bucket) if f.endswith(".parquet")]
-        assert 1 <= len(files) <= 3
+    path = f"{scratch}/touched"
+    merge_into_curated(survey, path, n_buckets=8)
+    _, before = bucket_folders(spark, path)
+    merge_into_curated(survey.limit(1), path, n_buckets=8)
+    _, after = bucket_folders(spark, path)
+    assert sum(before[b] != after[b] for b in before) == 1

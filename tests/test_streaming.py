@@ -46,6 +46,17 @@ def test_cell_totals_stream_resumes_without_double_counting(spark, tiny):
     assert spark_rows(spark.read.parquet(totals)) == spark_rows(expected)
 
 
+def test_registered_streams_read_a_survey_of_one_or_many_files(spark, tiny, scratch):
+    from wavekit.streaming.jobs import cell_totals_stream, survey_upsert_stream
+
+    for name in ("cell_summary", "code_map", "wave_schedule"):
+        spark.read.parquet(f"{tiny}/{name}.parquet").write.parquet(f"{scratch}/many/{name}.parquet")
+    spark.read.parquet(f"{tiny}/outlet_survey.parquet").repartition(3).write.parquet(f"{scratch}/many/outlet_survey.parquet")
+    for job in (cell_totals_stream, survey_upsert_stream):
+        one, many = (sorted(map(str, job(spark, folder).collect())) for folder in (tiny, f"{scratch}/many"))
+        assert one and one == many
+
+
 def test_upsert_stream_equals_one_batch_merge(spark, tiny):
     survey = spark.read.parquet(f"{tiny}/outlet_survey.parquet")
     root = tempfile.mkdtemp(prefix="wavekit-stream-")

@@ -95,15 +95,15 @@ def decimal_text(col: Column | str) -> Column:
     """Plain decimal text of a double that parses back to the same value.
 
     Spark prints very small and very large doubles in exponent form
-    (``5.0E-4``); those are re-rendered through a wide decimal so the text has
-    no exponent.  Other values keep Spark's shortest round-trip text.
+    (``5.0E-4``); for those the point is moved within the same digits.  Other
+    values keep Spark's shortest round-trip text.
     """
-    c = _c(col)
-    text = c.cast("string")
-
-    def trimmed(d: Column) -> Column:
-        return F.regexp_replace(F.regexp_replace(d.cast("string"), r"0+$", ""), r"\.$", "")
-
-    return (F.when(~text.contains("E"), text)
-            .when(F.abs(c) < 1, trimmed(c.cast("decimal(38,30)")))
-            .otherwise(trimmed(c.cast("decimal(38,12)"))))
+    text = _c(col).cast("string")
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    digits = F.regexp_replace(F.regexp_replace(F.regexp_extract(text, r"^-?([0-9.]+)E", 1), r"\.", ""), "0+$", "")
+    exponent = F.regexp_extract(text, r"E(-?[0-9]+)$", 1).try_cast("int")
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    whole = F.rpad(digits, F.greatest(exponent + 1, F.length(digits)), F.lit("0"))
+    fraction = F.substr(whole, exponent + 2)
+    large = F.concat(sign, F.substr(whole, F.lit(1), exponent + 1), F.when(fraction != "", F.concat(F.lit("."), fraction)).otherwise(""))
+    return F.when(~text.contains("E"), text).when(exponent < 0, small).otherwise(large)

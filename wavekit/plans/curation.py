@@ -1,24 +1,30 @@
 """The curated survey: one current version per RECORD_ID, kept by upserts.
 
-The curated table is Parquet partitioned by a hash bucket of RECORD_ID.  An
-upsert reduces the incoming rows to one version per record, reads only the
-buckets it touches (partition pruning), keeps the newer version of every
-record and replaces just those buckets.  Because the reduction is a max over
-a total order, applying the same rows again, or in any split and order,
-leaves the table unchanged.
+The table is dealt into hash buckets of RECORD_ID.  An upsert reads only the
+buckets that the incoming rows fall into, keeps the newer version of every
+record, and writes these buckets into a new folder.  A small list then says
+which folder holds each bucket.  Readers follow the newest complete list, so
+they see the table before or after an upsert and never in between, and an
+upsert that stops halfway changes nothing.  Applying the same rows again, or
+in any split and order, gives the same table.
+
+Replaced bucket folders stay until the owner of the table removes them.  Only
+one writer may work on a table at a time.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavekit.operators.records import KEY, latest_versions
 from wavekit.plans.inputs import WaveInputs
-from wavekit.session import checkpoint_dir, work_dir
+from wavekit.session import work_dir
 from wavekit.sources.publish import check_not_input
-from wavekit.sources.survey import SURVEY_COLUMNS, typed_survey
+from wavekit.sources.survey import SURVEY_SCHEMA, check_required, typed_survey
 
 BUCKET = "_bucket"
 DEFAULT_BUCKETS = 64
@@ -28,53 +34,60 @@ def bucket_of(n_buckets: int):
     return F.pmod(F.xxhash64(F.col(KEY)), F.lit(n_buckets)).cast("int")
 
 
-def file_of(files_per_bucket: int):
-    """Which of a bucket's files a record goes to; independent of its bucket."""
-    return F.pmod(F.xxhash64(F.col(KEY), F.lit("file")), F.lit(files_per_bucket))
+def bucket_folders(spark: SparkSession, path: str) -> tuple[int, dict[int, str]]:
+    """Number of the newest list and the folder of each bucket; 0 and none before the first upsert."""
+    try:
+        lists = spark.read.schema("version long, bucket int, folder string").parquet(f"{path}/lists")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0, {}
+    version = lists.agg(F.max("version")).first()[0]
+    rows = lists.where(F.col("version") == F.lit(version)).collect() if version else []
+    return version or 0, {r["bucket"]: r["folder"] for r in rows}
 
 
-def read_curated(spark: SparkSession, path: str) -> DataFrame | None:
-    """The curated table without its bucket column, or None if it does not exist yet."""
-    try:
-        return spark.read.parquet(path).select(*SURVEY_COLUMNS)
-    except AnalysisException:
-        return None
+def read_buckets(spark: SparkSession, path: str, folders: dict[int, str]) -> DataFrame:
+    """Rows of the given buckets; a bucket without rows has no folder and is not listed."""
+    paths = [f"{path}/{folder}/{BUCKET}={bucket}" for bucket, folder in sorted(folders.items())]
+    return spark.read.schema(SURVEY_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], SURVEY_SCHEMA)
+
+
+def read_curated(spark: SparkSession, path: str) -> DataFrame:
+    """The curated table; empty before the first upsert."""
+    return read_buckets(spark, path, bucket_folders(spark, path)[1])
 
 
 def merge_into_curated(updates: DataFrame, path: str, *, n_buckets: int = DEFAULT_BUCKETS,
-                       files_per_bucket: int = 1, inputs: tuple[str, ...] = ()) -> None:
+                       inputs: tuple[str, ...] = ()) -> None:
     """Upsert survey rows into the curated table at ``path`` by RECORD_ID.
 
     An older version never replaces a newer one: the kept row is always the
     greatest under the version order (latest SUBMITTED_AT, then greatest
-    UNIVERSE, then the whole row).  The merged buckets are checkpointed to
-    reliable storage before they replace the old ones, so the write never
-    reads the files it is replacing.  Each bucket is written by
-    ``files_per_bucket`` tasks, one file each, so a large bucket is not left to
-    a single task.
+    UNIVERSE, then the whole row).  A table keeps the ``n_buckets`` it began
+    with.  Only bucket numbers and folder names reach the driver.
     """
     check_not_input(path, inputs)
+    check_required(updates, (KEY,))
     spark = updates.sparkSession
-    staged = latest_versions(typed_survey(updates)).withColumn(BUCKET, bucket_of(n_buckets))
-    try:
-        current = spark.read.parquet(path)
-    except AnalysisException:
-        current = None
-    if current is not None:
-        touched = staged.select(BUCKET).distinct()
-        old = current.join(touched, BUCKET, "left_semi").select(*SURVEY_COLUMNS)
-        merged = latest_versions(old.unionByName(staged.select(*SURVEY_COLUMNS)))
-        staged = merged.withColumn(BUCKET, bucket_of(n_buckets))
-    checkpoint_dir(spark)
-    staged = staged.checkpoint(eager=True)
-    (staged.repartition(n_buckets * files_per_bucket, BUCKET, file_of(files_per_bucket))
-     .sortWithinPartitions(KEY)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
+    version, folders = bucket_folders(spark, path)
+    new = typed_survey(updates)
+    touched = [r[0] for r in new.select(bucket_of(n_buckets)).distinct().collect()]
+    if not touched:
+        return
+    if folders and max(folders) >= n_buckets:
+        raise ValueError(f"the table at {path!r} has more than {n_buckets} buckets")
+    old = read_buckets(spark, path, {b: folders[b] for b in touched if b in folders})
+    merged = latest_versions(old.unionByName(new)).withColumn(BUCKET, bucket_of(n_buckets))
+    folder = f"rows-{version + 1}-{uuid.uuid4().hex[:8]}"
+    merged.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(f"{path}/{folder}")
+    listed = [(version + 1, b, f) for b, f in (folders | dict.fromkeys(touched, folder)).items()]
+    lists = spark.createDataFrame(listed, "version long, bucket int, folder string")
+    lists.coalesce(1).write.mode("append").parquet(f"{path}/lists")
 
 
 def survey_merge_latest(spark: SparkSession, tables_dir: str, curated_path: str | None = None,
-                        n_buckets: int = DEFAULT_BUCKETS, files_per_bucket: int = 1) -> DataFrame:
+                        n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Upsert every survey row into a curated table and return the table.
 
     Without ``curated_path`` the table goes to a fresh folder under the
@@ -82,6 +95,5 @@ def survey_merge_latest(spark: SparkSession, tables_dir: str, curated_path: str
     """
     inputs = WaveInputs(spark, tables_dir)
     path = curated_path or work_dir(spark, "curated")
-    merge_into_curated(inputs.survey, path, n_buckets=n_buckets, files_per_bucket=files_per_bucket,
-                       inputs=inputs.paths)
+    merge_into_curated(inputs.survey, path, n_buckets=n_buckets, inputs=inputs.paths)
     return read_curated(spark, path)

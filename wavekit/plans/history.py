@@ -7,7 +7,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wavekit.functions import col_of, growth_ratio, strip_whitespace
+from wavekit.functions import growth_ratio, strip_whitespace
 from wavekit.operators.reshape import unpivot_registry
 from wavekit.operators.standardise import standardise
 from wavekit.operators.totals import cell_totals, total_sum
@@ -89,8 +89,6 @@ def cell_wave_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     be calendar-sized; the per-cell window holds at most one row per wave.
     """
     inputs = WaveInputs(spark, tables_dir)
-    if inputs.schedule.limit(MAX_BROADCAST_ROWS + 1).count() > MAX_BROADCAST_ROWS:
-        raise ValueError(f"wave schedule has more than {MAX_BROADCAST_ROWS} waves")
     calendar = Window.orderBy("wave_seq", "wave")
     sched = F.broadcast(inputs.schedule.select(F.col("wave").alias("_wave"), "wave_seq",
                                                F.lag("wave").over(calendar).alias("previous_wave")))
@@ -130,8 +128,9 @@ def summary_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
         if parsed:
             entries.append(RegistryEntry(e.ordinal, e.measure, e.family))
             tags.append(parsed)
-    wave_of = F.create_map(*[x for e, (w, _) in zip(entries, tags) for x in (F.lit(e.measure), F.lit(w))])
-    metric_of = F.create_map(*[x for e, (_, m) in zip(entries, tags) for x in (F.lit(e.measure), F.lit(m))])
+    tag_of = {e.measure: tag for e, tag in zip(entries, tags)}  # a measure may be listed twice
+    wave_of = F.create_map(*[F.lit(x) for m, (w, _) in tag_of.items() for x in (m, w)])
+    metric_of = F.create_map(*[F.lit(x) for m, (_, k) in tag_of.items() for x in (m, k)])
     sheet = (unpivot_registry(inputs.summary.where(F.col(CELL).isNotNull()), [CELL], entries,
                               "measure", "sheet_value", "family")
              .select(F.col(CELL).alias("CELLNAME"), "measure",

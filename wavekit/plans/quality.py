@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wavekit.functions import col_of, nan_to_null, round_half_even
+from wavekit.functions import col_of, nan_to_null, round_half_even, strip_whitespace
 from wavekit.operators.records import distinct_rows, latest_versions
 from wavekit.operators.standardise import (
     OUTLET_LABEL, REGION_LABEL, URBANITY_CODE, URBANITY_LABEL, for_wave, label_survey, standardise,
@@ -16,14 +16,13 @@ from wavekit.operators.standardise import (
 from wavekit.operators.totals import cell_totals, total_sum
 from wavekit.plans.inputs import DEFAULT_WAVE, WaveInputs
 from wavekit.plans.sql_common import (
-    CROSSWALK_CTE, LABELLED_CTE, REGISTRY_CTE, SUMMARY_ROWS_CTE, WHITESPACE_SQL,
+    CROSSWALK_CTE, REGISTRY_CTE, SINGLE_LABELLED_CTE, SUMMARY_ROWS_CTE, WHITESPACE_SQL,
 )
 from wavekit.plans.report import wave_measures
 from wavekit.session import work_dir
 from wavekit.sources.mapping import CROSSWALKS, MAX_BROADCAST_ROWS, REGISTRY
 from wavekit.sources.publish import check_not_input
 from wavekit.sources.summary import CELL, COUNTS, numeric_columns
-from wavekit.functions.scalars import strip_header
 
 # Relative standard deviation asked of the distinct-count sketch; at 1% the
 # 5% coverage tolerance lies five standard errors away.
@@ -113,9 +112,10 @@ def quarantine_rows(inputs: WaveInputs, wave: str) -> DataFrame:
     """The wave's rows that reach no summary cell, with the first failed check.
 
     Each row keeps its raw survey columns and gains reason, value and its
-    rounded estimate; one row per crosswalk match, as in standardisation.
+    rounded estimate.  A survey row counts once, even if the mapping sheet
+    lists its code several times.
     """
-    labelled = label_survey(for_wave(inputs.survey, wave), inputs.sheet)
+    labelled = label_survey(for_wave(inputs.survey, wave), inputs.sheet.with_single_labels())
     cells = inputs.summary.select(F.col(CELL).alias("_cell")).where(F.col("_cell").isNotNull()).distinct()
     small = cells.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
     cells = F.broadcast(cells) if small else cells
@@ -150,7 +150,7 @@ def unmatched_rows_report(spark: SparkSession, tables_dir: str, wave: str | None
     wave = inputs.resolve_wave(wave)
     target = quarantine_path or work_dir(spark, "quarantine")
     check_not_input(target, inputs.paths)
-    quarantine_rows(inputs, wave).write.mode("errorifexists").partitionBy("reason").parquet(target)
+    quarantine_rows(inputs, wave).write.mode("overwrite").partitionBy("reason").parquet(target)
     side = spark.read.parquet(target)
     return (side.groupBy("reason", "value")
             .agg(F.count(F.lit(1)).alias("n_rows"), total_sum("estimate").alias("universe")))
@@ -181,14 +181,13 @@ def mapping_validation(spark: SparkSession, tables_dir: str, wave: str | None =
                 .select("list", F.lit("conflicting_code").alias("issue"),
                         F.col("code").alias("value"), F.col("n_labels").cast("bigint").alias("n")))
 
-    raw_names = [r["code"] for r in lists.where(F.col("list") == REGISTRY).select("code")
-                 .limit(10_001).collect()]
+    padded = (lists.where((F.col("list") == REGISTRY) & (strip_whitespace("code") != F.col("code")))
+              .select("list", F.lit("padded_measure").alias("issue"), F.col("code").alias("value"),
+                      F.lit(1).cast("bigint").alias("n")))
     registry = inputs.sheet.registry()
     names = [e.measure for e in registry if e.measure is not None]
     summary_cols = inputs.summary.columns
     found = []
-    found += [("registry", "padded_measure", raw, 1) for raw in raw_names
-              if raw is not None and strip_header(raw) != raw]
     counts = Counter(names)
     found += [("registry", "duplicate_measure", m, n) for m, n in counts.items() if n > 1]
     found += [("registry", "measure_not_in_summary", m, n) for m, n in counts.items()
@@ -201,7 +200,7 @@ def mapping_validation(spark: SparkSession, tables_dir: str, wave: str | None =
         if m in summary_cols:
             found.append(("summary", "wave_present", m, summary_cols.count(m)))
     driver_side = spark.createDataFrame(found, FINDINGS_SCHEMA)
-    return dup.unionByName(conflict).unionByName(driver_side)
+    return dup.unionByName(conflict).unionByName(padded).unionByName(driver_side)
 
 
 # DuckDB statements of what the quality jobs return.
@@ -254,7 +253,7 @@ FROM per p JOIN versions v USING (RECORD_ID)
 """
 
 UNMATCHED_ROWS_REPORT_SQL = f"""
-WITH {SUMMARY_ROWS_CTE}, {LABELLED_CTE},
+WITH {SUMMARY_ROWS_CTE}, {SINGLE_LABELLED_CTE},
 cells AS (SELECT DISTINCT Std_Cell FROM summary_rows WHERE Std_Cell IS NOT NULL),
 checked AS (
     SELECT CASE WHEN region IS NULL THEN 'region'

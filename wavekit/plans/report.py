@@ -34,7 +34,6 @@ from wavekit.sources.publish import publish_overwrite
 from wavekit.sources.summary import CELL, CELLNAME, DIMENSIONS
 from wavekit.sources.survey import check_required
 
-REGISTRY_SCHEMA = "ordinal int, measure string, family string"
 DASHBOARD_TABLES = ("universe_long", "wave_differences", "contributions_long", "comparison_wide")
 
 
@@ -50,15 +49,16 @@ def prepare_registry(entries: list[RegistryEntry], wave: str) -> list[RegistryEn
     return [RegistryEntry(i, m, f) for i, (m, f) in enumerate(named)]
 
 
-def registry_df(spark: SparkSession, entries: list[RegistryEntry]) -> DataFrame:
-    return spark.createDataFrame([(e.ordinal, e.measure, e.family) for e in entries], REGISTRY_SCHEMA)
-
-
 def registry_prepare(spark: SparkSession, tables_dir: str, wave: str | None = DEFAULT_WAVE) -> DataFrame:
     """The cleaned registry with the wave's three measures appended, in order."""
     inputs = WaveInputs(spark, tables_dir)
-    wave = inputs.resolve_wave(wave)
-    return registry_df(spark, prepare_registry(inputs.sheet.registry(), wave))
+    total, bev, tob = wave_measures(inputs.resolve_wave(wave))
+    added = spark.range(1).select(F.inline(F.array(*[
+        F.struct(F.lit(1).alias("part"), F.lit(i).alias("place"), F.lit(m).alias("measure"), F.lit(f).alias("family"))
+        for i, (m, f) in enumerate([(bev, "BEV"), (tob, "TOB"), (total, "FMCG")])])))
+    listed = inputs.sheet.registry_frame().select(F.lit(0).alias("part"), F.col("ordinal").alias("place"), "measure", "family")
+    position = F.row_number().over(Window.orderBy("part", "place")) - 1
+    return listed.unionByName(added).select(position.cast("int").alias("ordinal"), "measure", "family")
 
 
 def pairs_frame(registry: DataFrame) -> DataFrame:

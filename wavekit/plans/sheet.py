@@ -16,7 +16,7 @@ from wavekit.plans.sql_common import (
     DIMENSION_LIST, REGISTRY_CTE, SUMMARY_ROWS_CTE, group_sums_cte,
 )
 from wavekit.sources.mapping import mapping_split as split_sheet
-from wavekit.sources.summary import CBA_CURR, CBA_PREV, CELL, drop_empty_columns as drop_empty
+from wavekit.sources.summary import CBA_CURR, CBA_PREV, CELL, drop_empty_columns as drop_empty, strip_column_names
 from wavekit.sources.tables import MAPPING, read_table
 
 
@@ -32,7 +32,7 @@ def mapping_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_empty_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The summary sheet without the columns that hold no value at all."""
-    return drop_empty(WaveInputs(spark, tables_dir).summary)
+    return drop_empty(strip_column_names(WaveInputs(spark, tables_dir).raw_summary))
 
 
 def _sheet_groups(inputs: WaveInputs):

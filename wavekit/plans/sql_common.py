@@ -49,6 +49,15 @@ standardised AS (
 )
 """
 
+# The same with one label a code, so that every survey row stands once.
+SINGLE_LABELLED_CTE = LABELLED_CTE.replace(
+    "SELECT code, label FROM xw WHERE list = 'region'", "SELECT code, min(label) AS label FROM xw WHERE list = 'region' GROUP BY code"
+).replace(
+    "SELECT code, label FROM xw WHERE list = 'urbanity'", "SELECT code, min(label) AS label FROM xw WHERE list = 'urbanity' GROUP BY code"
+).replace(
+    "SELECT code, label FROM xw WHERE list = 'outlet_type'", "SELECT code, min(label) AS label FROM xw WHERE list = 'outlet_type' GROUP BY code"
+)
+
 # Total, beverage and tobacco sums of a ``standardised``-shaped relation.
 CELL_SUMS = """
     coalesce(sum(UNIVERSE), 0)::DOUBLE AS total,

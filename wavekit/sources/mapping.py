@@ -8,6 +8,7 @@ empty is padding for that list.
 
 from __future__ import annotations
 
+from copy import copy
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -93,15 +94,24 @@ class MappingSheet:
 
     def __init__(self, code_map: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS):
         self.code_map = code_map
+        self.single_labels = False
         self.lists = mapping_split(code_map)
         rows = code_map.limit(max_broadcast_rows + 1).count()
         self.broadcastable = rows <= max_broadcast_rows
 
+    def with_single_labels(self) -> MappingSheet:
+        """The same sheet with one label for each code, the first in text order."""
+        sheet = copy(self)
+        sheet.single_labels = True
+        return sheet
+
     def crosswalk(self, name: str) -> DataFrame:
         """(code, label) rows of one crosswalk, broadcast when the sheet is small."""
         if name not in CROSSWALKS:
             raise ValueError(f"unknown crosswalk {name!r}")
         x = self.lists.where(F.col("list") == name).select("code", "label")
+        if self.single_labels:
+            x = x.groupBy("code").agg(F.min("label").alias("label"))
         return F.broadcast(x) if self.broadcastable else x
 
     def registry_frame(self) -> DataFrame:

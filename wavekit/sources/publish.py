@@ -7,11 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wavekit.functions import col_of, decimal_text
-from wavekit.session import checkpoint_dir
-
-# A single CSV file is written by one task; above this many rows the export
-# is split into part files that each carry the header.
-SINGLE_FILE_MAX_ROWS = 2_000_000
 
 
 def _norm(path: str) -> str:
@@ -61,19 +56,13 @@ def export_csv_with_header(df: DataFrame, target: str, *, inputs: tuple[str, ...
 
     Nulls are empty fields; fields with a comma, quote or line break are
     quoted with doubled inner quotes; blanks around values are kept; numbers
-    are written as plain decimal text.  A table up to SINGLE_FILE_MAX_ROWS
-    rows is one file; a larger one is a folder of part files, each with the
-    header.  The table is checkpointed to reliable storage first, so the row
-    count and the write read the same materialised rows and the work behind
-    the table runs once.
+    are written as plain decimal text.  Rows are ordered by their columns from
+    left to right.  One task writes the one file, so this is for dashboard
+    tables, whose size the sheets fix, and not for survey rows.
     """
     check_not_input(target, inputs)
-    checkpoint_dir(df.sparkSession)
-    text = _as_text(df).checkpoint(eager=True)
-    rows = text.limit(SINGLE_FILE_MAX_ROWS + 1).count()
-    if rows <= SINGLE_FILE_MAX_ROWS:
-        text = text.coalesce(1)
-    (text.write.mode("overwrite")
+    ordered = df.repartition(1).sortWithinPartitions(*[col_of(c) for c in df.columns])
+    (_as_text(ordered).write.mode("overwrite")
      .option("header", True)
      .option("encoding", "UTF-8")
      .option("quote", '"')

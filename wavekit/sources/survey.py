@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,6 +76,15 @@ def scan_survey_csv(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(*out)
 
 
+def _converts(field: T.StructField) -> Column:
+    """Whether a value keeps its meaning in the declared type: 1.9 is no flag."""
+    value = col_of(field.name).try_cast(field.dataType)
+    if isinstance(field.dataType, (T.IntegerType, T.LongType)):
+        exact = col_of(field.name).try_cast("decimal(38,10)")
+        return F.coalesce(exact == value, F.lit(False))
+    return value.isNotNull()
+
+
 def typed_survey(df: DataFrame) -> DataFrame:
     """Validate a survey drop against the declared schema and cast it.
 
@@ -90,8 +100,7 @@ def typed_survey(df: DataFrame) -> DataFrame:
                   if f.name in present and present[f.name] != f.dataType]
     if mismatched:
         bad = df.agg(*[
-            F.sum(F.when(col_of(f.name).isNotNull()
-                         & col_of(f.name).try_cast(f.dataType).isNull(), 1).otherwise(0))
+            F.count_if(col_of(f.name).isNotNull() & ~_converts(f))
             .alias(f.name) for f in mismatched]).first()
         failing = [f.name for f in mismatched if bad[f.name]]
         if failing:
@@ -110,20 +119,35 @@ def typed_survey(df: DataFrame) -> DataFrame:
     return df.select(*out)
 
 
+PARTITION = "wave_folder"
+
+
 def ingest_survey(df: DataFrame, target: str, *, inputs: tuple[str, ...] = ()) -> int:
     """Write a validated survey drop as a typed table partitioned by WAVE.
 
     All checks run before the write starts, so an invalid drop writes nothing.
     The number of rows written is observed during the write itself and
-    compared with the rows found in the written table.  Returns that count.
+    compared with the rows found in the written table.  WAVE stays in the files
+    beside the partition folders, which can't tell an empty label from none.  A
+    target that already holds rows is refused; what a stopped run left without
+    committing does not count.  Returns the number of rows.
     """
     from wavekit.sources.publish import check_not_input
 
     check_not_input(target, inputs)
     typed = typed_survey(df)
+    try:
+        held = not read_ingested(df.sparkSession, target).isEmpty()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        held = False
+    if held:
+        raise ValueError(f"{target!r} already holds a survey table")
     seen = Observation("survey_ingest")
     (typed.observe(seen, F.count(F.lit(1)).alias("rows"))
-     .write.mode("errorifexists").partitionBy("WAVE").parquet(target))
+     .withColumn(PARTITION, F.col("WAVE")).hint("rebalance", PARTITION)
+     .write.mode("append").partitionBy(PARTITION).parquet(target))
     written = seen.get["rows"]
     stored = read_ingested(df.sparkSession, target).count()
     if stored != written:

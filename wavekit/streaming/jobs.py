@@ -17,24 +17,24 @@ from wavekit.plans.inputs import WaveInputs
 from wavekit.session import work_dir
 from wavekit.sources.mapping import MappingSheet
 from wavekit.sources.publish import check_not_input
-from wavekit.sources.tables import SURVEY, table_file
+from wavekit.sources.tables import SURVEY, table_path
 
 
-def survey_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None,
+def survey_stream(spark: SparkSession, folder: str, schema,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Survey drops landing in ``folder`` as a stream of rows.
-
-    ``file_glob`` restricts the stream to matching file names, for a folder
-    shared with other tables.
-    """
+    """Survey drops landing in ``folder``, a path or a pattern of paths, as a stream of rows."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
 
 
+def table_pattern(tables_dir: str) -> str:
+    """A pattern for the survey's path: a file stream takes a folder as it is, but a single file only by pattern."""
+    path = table_path(tables_dir, SURVEY)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def start_cell_totals(stream: DataFrame, sheet: MappingSheet, totals_path: str,
                       checkpoint: str, available_now: bool = True):
     """Start the running (WAVE, CELLNAME) totals query.
@@ -57,16 +57,14 @@ def start_cell_totals(stream: DataFrame, sheet: MappingSheet, totals_path: str,
 
 
 def start_survey_upsert(stream: DataFrame, curated_path: str, checkpoint: str,
-                        n_buckets: int = DEFAULT_BUCKETS, files_per_bucket: int = 1,
-                        available_now: bool = True):
+                        n_buckets: int = DEFAULT_BUCKETS, available_now: bool = True):
     """Start the query that upserts every micro-batch into the curated table.
 
     A micro-batch replayed after a failure is merged again with the same
     result, since the merge keeps the greatest version and is idempotent.
     """
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        merge_into_curated(batch, curated_path, n_buckets=n_buckets,
-                           files_per_bucket=files_per_bucket)
+        merge_into_curated(batch, curated_path, n_buckets=n_buckets)
 
     writer = (stream.writeStream.foreachBatch(upsert)
               .option("checkpointLocation", checkpoint))
@@ -81,8 +79,7 @@ def cell_totals_stream(spark: SparkSession, tables_dir: str, totals_path: str |
     root = work_dir(spark, "cell-totals-stream")
     totals_path = totals_path or f"{root}/totals"
     check_not_input(totals_path, inputs.paths)
-    stream = survey_stream(spark, tables_dir, inputs.survey.schema,
-                           file_glob=table_file(SURVEY))
+    stream = survey_stream(spark, table_pattern(tables_dir), inputs.survey.schema)
     query = start_cell_totals(stream, inputs.sheet, totals_path, checkpoint or f"{root}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(totals_path)
@@ -95,8 +92,7 @@ def survey_upsert_stream(spark: SparkSession, tables_dir: str, curated_path: str
     root = work_dir(spark, "survey-upsert-stream")
     curated_path = curated_path or f"{root}/curated"
     check_not_input(curated_path, inputs.paths)
-    stream = survey_stream(spark, tables_dir, inputs.survey.schema,
-                           file_glob=table_file(SURVEY))
+    stream = survey_stream(spark, table_pattern(tables_dir), inputs.survey.schema)
     query = start_survey_upsert(stream, curated_path, checkpoint or f"{root}/checkpoint")
     query.awaitTermination()
     return read_curated(spark, curated_path)
