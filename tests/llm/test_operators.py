@@ -18,8 +18,9 @@ from wavekit.llm.line_duplicates import drop_repeated_lines, within_edits
 from wavekit.llm.near_duplicates import near_duplicate_groups
 from wavekit.llm.packing import pack
 from wavekit.llm.quality_votes import fit, vote
-from wavekit.llm.repeated_passages import repeated_passages
+from wavekit.llm.repeated_passages import SHINGLE, repeated_passages
 from wavekit.llm.sharding import assign_shards, ring_points
+from wavekit.llm.spans import BASE, mix, words
 from wavekit.llm.token_counts import count_tokens, tokenizer_file
 
 COLUMNS = "doc_id long, text string, node string, id int, n int, line string, count int, hash int"
@@ -66,6 +67,31 @@ def test_more_near_copies_than_a_node_holds_are_one_group(spark):
     assert [r[0] for r in found] == [0]
 
 
+def test_links_between_blocks_of_a_large_group_count(spark):
+    # Each text differs from the one before in one word, so only near neighbours are linked, in one long chain.
+    text, chain = prose(5, 120), {}
+    for i, new in enumerate(prose(6, 700)):
+        text[i % 120] = new
+        chain[i] = " ".join(text)
+    found = near_duplicate_groups(table(spark, chain), "doc_id", "text").select("component_id").distinct().collect()
+    assert [r[0] for r in found] == [0]
+
+
+def test_repeats_around_common_phrases_are_all_found(spark):
+    # Two phrases with the lowest hashes of many stand in every text, so all passages share their minima.
+    phrases = prose(2, 100_000)
+    data = " ".join(phrases).encode()
+    hashes = words(np.frombuffer(data, np.uint8), np.array([0, len(data)]))[2]
+    shingle = np.zeros(len(hashes) - SHINGLE + 1, np.uint64)
+    for k in range(SHINGLE):
+        shingle = shingle * np.uint64(BASE) + hashes[k : k + len(shingle)]
+    low, next_low = (phrases[at : at + SHINGLE] for at in (int(mix(shingle + np.uint64(k)).argmin()) for k in (0, 1)))
+    passages = [prose(50 + i, 20) + low + prose(60 + i, 10) + next_low + prose(70 + i, 20) for i in range(6)]
+    texts = {i: " ".join(prose(100 + i, 30) + passages[i % 6] + prose(200 + i, 30)) for i in range(12)}
+    found = {(r.doc_id, r.first_doc_id, r.start_word, r.end_word) for r in repeated_passages(table(spark, texts), "doc_id", "text").collect()}
+    assert found == {(i + 6, i, 30, 90) for i in range(6)}
+
+
 def test_passages_of_fifty_words_are_found(spark, documents):
     found = {(r.doc_id, r.first_doc_id): (r.start_word, r.end_word) for r in repeated_passages(documents, "doc_id", "text").collect()}
     assert found[4, 1] == (0, 60)
