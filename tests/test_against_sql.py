@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import diff, duckdb_over
-from wavekit.plans import exports, history, quality, report, sheet, survey_rows
+from wavekit.plans import exports, fieldwork, history, quality, report, sheet, survey_rows
 from wavekit.plans.inputs import DEFAULT_WAVE
 from wavekit.plans.sql_common import extended_summary_cte, prepared_registry_cte
 from wavekit.streaming import jobs
@@ -41,6 +41,9 @@ CASES = [
     (history.late_rows_by_wave, history.LATE_ROWS_BY_WAVE_SQL),
     (history.late_row_restatement, history.LATE_ROW_RESTATEMENT_SQL),
     (history.wave_label_audit, history.WAVE_LABEL_AUDIT_SQL),
+    (fieldwork.cell_total_precision, fieldwork.CELL_TOTAL_PRECISION_SQL),
+    (fieldwork.fieldwork_progress, fieldwork.FIELDWORK_PROGRESS_SQL),
+    (fieldwork.like_for_like_growth, fieldwork.LIKE_FOR_LIKE_GROWTH_SQL),
     (quality.survey_quality_profile, quality.SURVEY_QUALITY_PROFILE_SQL),
     (quality.duplicate_records_report, quality.DUPLICATE_RECORDS_REPORT_SQL),
     (quality.unmatched_rows_report, quality.UNMATCHED_ROWS_REPORT_SQL),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wavekit.functions import (
@@ -87,14 +87,14 @@ def _relative(p: Pair) -> Column:
     return relative_difference(col_of(p.a), col_of(p.b))
 
 
-def grand_total(groups: DataFrame, measure: str) -> Column:
-    """Scalar subquery: the sum of ``measure`` over all groups."""
-    return groups.select(F.sum(col_of(measure))).scalar()
+def share_columns(measures: list[str]) -> list[Column]:
+    """Each group's percentage of every measure's grand total.
 
-
-def share_columns(groups: DataFrame, measures: list[str]) -> list[Column]:
-    """Each group's percentage of every measure's grand total."""
-    return [share_percent(col_of(m), grand_total(groups, m)).alias(m + SHARE_SUFFIX)
+    The totals are taken over the grouped rows, one for each region and
+    urbanity, so the survey behind them is read once.
+    """
+    everything = Window.partitionBy()
+    return [share_percent(col_of(m), F.sum(col_of(m)).over(everything)).alias(m + SHARE_SUFFIX)
             for m in measures]
 
 
@@ -123,7 +123,7 @@ def long_shares(groups: DataFrame, measures: list[str], keys=GROUP_KEYS) -> Data
     if not measures:
         empty = F.array().cast("array<struct<label:string,value:double>>")
         return groups.select(*keys, F.inline(empty))
-    shares = groups.select(*keys, *share_columns(groups, measures))
+    shares = groups.select(*keys, *share_columns(measures))
     rows = F.array(*[F.struct(F.lit(m + SHARE_SUFFIX).alias("label"),
                               col_of(m + SHARE_SUFFIX).alias("value")) for m in measures])
     return shares.select(*keys, F.inline(rows))
@@ -139,5 +139,5 @@ def wide_comparison(groups: DataFrame, measures: list[str], pairs: list[Pair],
     cols.append(growth_ratio(col_of(CBA_CURR), col_of(CBA_PREV)).alias("% CBA Growth"))
     cols += [_difference(p).cast("double").alias(p.label) for p in pairs]
     cols += [_relative(p).cast("double").alias(p.relative) for p in pairs]
-    cols += share_columns(groups, share_measures)
+    cols += share_columns(share_measures)
     return groups.select(*cols)

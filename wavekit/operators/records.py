@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wavekit.functions import col_of, nan_to_null
 
 KEY = "RECORD_ID"
+NOTE = "INTERVIEWER_NOTE"
 
 
 def version_order(df: DataFrame) -> Column:
@@ -38,5 +39,10 @@ def latest_versions(df: DataFrame) -> DataFrame:
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
-    """Distinct rows with their multiplicity ``_n`` (NULL equals NULL, NaN equals NaN)."""
+    """Distinct rows with their multiplicity ``_n`` (NULL equals NULL, NaN equals NaN).
+
+    A free-text note is replaced by its digest, so that no long text is shuffled.
+    """
+    if NOTE in df.columns:
+        df = df.withColumn(NOTE, F.sha2(NOTE, 256))
     return df.groupBy(*[col_of(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,17 +51,18 @@ def _as_text(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def export_csv_with_header(df: DataFrame, target: str, *, inputs: tuple[str, ...] = ()) -> str:
+def export_csv_with_header(df: DataFrame, target: str, *, inputs: tuple[str, ...] = (),
+                           leading: list[Column] | None = None) -> str:
     """Write ``df`` as UTF-8 CSV under ``target`` with one header line.
 
     Nulls are empty fields; fields with a comma, quote or line break are
     quoted with doubled inner quotes; blanks around values are kept; numbers
-    are written as plain decimal text.  Rows are ordered by their columns from
-    left to right.  One task writes the one file, so this is for dashboard
+    are written as plain decimal text.  Rows are ordered by the ``leading``
+    expressions, if any, and then by their columns from left to right.  One task writes the one file, so this is for dashboard
     tables, whose size the sheets fix, and not for survey rows.
     """
     check_not_input(target, inputs)
-    ordered = df.repartition(1).sortWithinPartitions(*[col_of(c) for c in df.columns])
+    ordered = df.repartition(1).sortWithinPartitions(*(leading or []), *[col_of(c) for c in df.columns])
     (_as_text(ordered).write.mode("overwrite")
      .option("header", True)
      .option("encoding", "UTF-8")
