@@ -109,6 +109,21 @@ def test_repeated_lines_go_and_whole_copies_stay(spark):
     assert rows[7] == (texts[7], 0) and rows[900] == (None, 0) and rows[901] == ("", 0) and rows[None] == (line, 0)
 
 
+def test_only_a_copy_of_one_document_keeps_its_lines(spark):
+    own = {i: [" ".join(prose(700 + 10 * i + k, 12)) for k in range(4)] for i in range(5)}
+    scattered = [own[i][k] for i in range(4) for k in (0, 1)]
+    texts = {i: "\n".join(lines) for i, lines in own.items()} | {
+        10: "\n".join([*scattered, "its own end"]),
+        11: "\n".join([own[4][0]] * 6 + ["another end"]),
+        12: "\n".join([" ".join(prose(790, 12))] * 6),
+        13: "\n".join([*own[2], own[3][2], own[2][0]]),
+    }
+    rows = {r.doc_id: (r.text, r.lines_dropped) for r in drop_repeated_lines(table(spark, texts), "doc_id", "text").collect()}
+    assert rows[10] == ("its own end", 8) and rows[11] == ("another end", 6)
+    assert rows[12] == (" ".join(prose(790, 12)), 5)
+    assert rows[13] == (texts[2], 2)
+
+
 def test_banded_edit_distance_equals_the_full_table():
     def distance(a, b):
         row = list(range(len(b) + 1))

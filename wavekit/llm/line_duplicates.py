@@ -145,7 +145,7 @@ def alike_lines(edits: int):
 
 
 def repeated_lines(docs: DataFrame, key: str, text: str, edits: int = MAX_EDITS, min_bytes: int = MIN_BYTES) -> DataFrame:
-    """(key, number, size) of every line that repeats an earlier one, exactly or within `edits` byte edits.
+    """(key, number, size, first_key, first_number) of every line that repeats an earlier one, exactly or within `edits` byte edits.
 
     Lines are numbered from 0 in their document, and the first of a class of
     lines, by key and number, is not listed. Lines under `min_bytes` never are.
@@ -168,21 +168,43 @@ def repeated_lines(docs: DataFrame, key: str, text: str, edits: int = MAX_EDITS,
     first = near.join(places, near.node == places.line).groupBy("component").agg(F.min("at").alias("first"))
     classes = places.join(near.join(first, "component").select(F.col("node").alias("line"), "first"), "line", "left")
     repeats = saved(classes.where("n > 1 OR first <> at").select("line", F.coalesce("first", "at").alias("first")))
-    found = rows.mapInArrow(lines_of(min_bytes), LINE_COLUMNS).join(broadcast_if_small(repeats), "line")
-    return found.where("struct(id, number) <> first").select(F.col("id").alias(key), "number", "size")
+    found = rows.mapInArrow(lines_of(min_bytes), LINE_COLUMNS).join(broadcast_if_small(repeats), "line").where("struct(id, number) <> first")
+    return found.select(F.col("id").alias(key), "number", "size", F.col("first.id").alias("first_key"), F.col("first.number").alias("first_number"))
+
+
+def whole_copies(docs: DataFrame, found: DataFrame, key: str, text: str, copy_share: float) -> DataFrame:
+    """(copy, original) of the documents that are a copy of one earlier document.
+
+    Lines that first stand in the original make up `copy_share` of both, counted
+    without the lines that either repeats from elsewhere.
+    """
+    repeated = found.groupBy(key).agg(F.sum("size").alias("repeated"))
+    sizes = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias(key), F.octet_length(text).alias("bytes"))
+    own = saved(sizes.join(broadcast_if_small(saved(repeated)), key, "left").select(key, (F.col("bytes") - F.coalesce("repeated", F.lit(0))).alias("own")))
+    held = found.where(~F.col("again")).groupBy(key, "first_key").agg(F.sum("size").alias("held"))
+    most = held.groupBy(key).agg(F.max_by(F.struct("first_key", "held"), F.struct("held", "first_key")).alias("most")).select(key, "most.*")
+    pairs = most.join(own, key).select(F.col(key).alias("copy"), F.col("first_key").alias("original"), "held", F.col("own").alias("copy_own"))
+    pairs = pairs.join(broadcast_if_small(own.withColumnRenamed(key, "original")), "original")
+    return pairs.where((F.col("held") >= copy_share * (F.col("held") + F.col("copy_own"))) & (F.col("held") >= copy_share * F.col("own"))).select("copy", "original")
 
 
 def drop_repeated_lines(docs: DataFrame, key: str, text: str, copy_share: float = 0.5, **options) -> DataFrame:
     """The same rows and columns, with repeated lines taken out of the text, and `lines_dropped`.
 
-    A document of which repeated lines make up `copy_share` or more is a copy as
-    a whole. It keeps all its lines, so that document-level deduplication can
-    still recognise it. Rows with a null key or text stay as they are.
+    A document that is a copy of one earlier document as a whole (`whole_copies`)
+    keeps the lines it has from there, so that document-level deduplication can
+    still recognise it. Its lines from elsewhere, and repeats within it, go as
+    in any other document. Rows with a null key or text stay as they are.
     """
     found = repeated_lines(docs, key, text, **options).distinct()
-    dropped = saved(found.groupBy(key).agg(F.collect_set("number").alias("_numbers"), F.sum("size").alias("_size")).withColumnRenamed(key, "_key"))
+    line = Window.partitionBy(key, "first_key", "first_number")
+    again = (F.col("first_key") == F.col(key)) | (F.col("number") > F.min("number").over(line))
+    found = saved(found.withColumn("again", again))
+    copies = saved(whole_copies(docs, found, key, text, copy_share))
+    found = found.join(broadcast_if_small(copies), F.col(key) == F.col("copy"), "left").where("again OR original IS NULL OR original <> first_key")
+    dropped = saved(found.groupBy(key).agg(F.collect_set("number").alias("_numbers")).withColumnRenamed(key, "_key"))
     joined = docs.join(broadcast_if_small(dropped), F.col(key) == F.col("_key"), "left")
-    takes = F.col("_numbers").isNotNull() & (F.col("_size") < copy_share * F.octet_length(text))
+    takes = F.col("_numbers").isNotNull() & F.col(text).isNotNull()
     kept = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("_numbers", i))
     return joined.select(
         *[F.when(takes, F.array_join(kept, "\n")).otherwise(F.col(c)).alias(c) if c == text else F.col(c) for c in docs.columns],
