@@ -124,6 +124,15 @@ def test_only_a_copy_of_one_document_keeps_its_lines(spark):
     assert rows[13] == (texts[2], 2)
 
 
+def test_short_notices_go_and_ordinary_short_lines_stay(spark):
+    ordinary = ["Yes, he said.", "    return the value", "for i in range(10):", "Introduction"]
+    rest = {i: "\n".join([" ".join(prose(800 + i, 12)), *ordinary]) for i in range(6)}
+    texts = {i: f"{t}\nAll rights reserved.\n{'Seen in three texts.' if i < 3 else 'end'}" for i, t in rest.items()}
+    rows = {r.doc_id: (r.text, r.lines_dropped) for r in drop_repeated_lines(table(spark, texts), "doc_id", "text").collect()}
+    assert rows[0] == (texts[0], 0)
+    assert all(rows[i] == (texts[i].replace("\nAll rights reserved.", ""), 1) for i in range(1, 6))
+
+
 def test_banded_edit_distance_equals_the_full_table():
     def distance(a, b):
         row = list(range(len(b) + 1))

@@ -23,6 +23,8 @@ from wavekit.llm.spans import SpanHasher, mix, slices, text_bytes
 
 MIN_BYTES = 40
 MAX_EDITS = 2
+NOTICE_BYTES = 16
+NOTICE_DOCUMENTS = 4
 GROUP_ROWS = 1024
 
 
@@ -49,11 +51,19 @@ def filing_keys(hashed: SpanHasher, starts: np.ndarray, ends: np.ndarray, edits:
     return np.stack(keys, axis=1)
 
 
+def notices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether each line could be a notice: NOTICE_BYTES or more, three words or more, a capital or non-ASCII start and no signs of code."""
+    blanks, signs = (np.append(0, np.cumsum(np.isin(data, np.frombuffer(of, np.uint8)))) for of in (b" ", b"(){}[]<>=;*|\\\t"))
+    first = np.append(data, 0)[starts]
+    opens = (first >= 65) & (first <= 90) | (first >= 128)
+    return opens & (ends - starts >= NOTICE_BYTES) & (blanks[ends] - blanks[starts] >= 2) & (signs[ends] == signs[starts])
+
+
 LINE_COLUMNS = "line long, id long, number int, size int"
 
 
 def lines_of(min_bytes: int, edits: int | None = None):
-    """Rows of LINE_COLUMNS for the lines of at least min_bytes, with their filing keys if `edits` is given."""
+    """Rows of LINE_COLUMNS for the lines of at least min_bytes, with their filing keys if `edits` is given, else with shorter notices too."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -62,8 +72,10 @@ def lines_of(min_bytes: int, edits: int | None = None):
                 data, edges = text_bytes(part)
                 starts, ends, owner = line_spans(data, edges)
                 number = np.arange(len(starts)) - np.searchsorted(owner, owner)
-                long = ends - starts >= min_bytes
-                starts, ends, owner, number = starts[long], ends[long], owner[long], number[long]
+                wanted = ends - starts >= min_bytes
+                if edits is None:
+                    wanted |= notices(data, starts, ends)
+                starts, ends, owner, number = starts[wanted], ends[wanted], owner[wanted], number[wanted]
                 ids = batch["id"].slice(done, len(part)).take(pa.array(owner))
                 done += len(part)
                 hashed = SpanHasher(data)
@@ -148,7 +160,10 @@ def repeated_lines(docs: DataFrame, key: str, text: str, edits: int = MAX_EDITS,
     """(key, number, size, first_key, first_number) of every line that repeats an earlier one, exactly or within `edits` byte edits.
 
     Lines are numbered from 0 in their document, and the first of a class of
-    lines, by key and number, is not listed. Lines under `min_bytes` never are.
+    lines, by key and number, is not listed. Lines under `min_bytes` are only
+    compared exactly, and are listed if they read like a notice (`notices`) and
+    stand in NOTICE_DOCUMENTS documents or more: ordinary short lines recur by
+    chance, and in code they carry meaning.
     More than GROUP_ROWS lines of one length with one segment in common are
     dealt into blocks, differently for each segment that they share.
     """
@@ -167,8 +182,12 @@ def repeated_lines(docs: DataFrame, key: str, text: str, edits: int = MAX_EDITS,
 
     first = near.join(places, near.node == places.line).groupBy("component").agg(F.min("at").alias("first"))
     classes = places.join(near.join(first, "component").select(F.col("node").alias("line"), "first"), "line", "left")
-    repeats = saved(classes.where("n > 1 OR first <> at").select("line", F.coalesce("first", "at").alias("first")))
-    found = rows.mapInArrow(lines_of(min_bytes), LINE_COLUMNS).join(broadcast_if_small(repeats), "line").where("struct(id, number) <> first")
+    repeats = classes.where("n > 1 OR first <> at").select("line", F.coalesce("first", "at").alias("first"))
+    listed = rows.mapInArrow(lines_of(min_bytes), LINE_COLUMNS)
+    short = listed.where(F.col("size") < min_bytes).groupBy("line", "id").agg(F.min("number").alias("number"))
+    short = short.groupBy("line").agg(F.min(F.struct("id", "number")).alias("first"), F.count("*").alias("documents"))
+    repeats = saved(repeats.union(short.where(F.col("documents") >= NOTICE_DOCUMENTS).select("line", "first")))
+    found = listed.join(broadcast_if_small(repeats), "line").where("struct(id, number) <> first")
     return found.select(F.col("id").alias(key), "number", "size", F.col("first.id").alias("first_key"), F.col("first.number").alias("first_number"))
 
 
