@@ -77,8 +77,8 @@ def test_links_between_blocks_of_a_large_group_count(spark):
     assert [r[0] for r in found] == [0]
 
 
-def test_repeats_around_common_phrases_are_all_found(spark):
-    # Two phrases with the lowest hashes of many stand in every text, so all passages share their minima.
+def passages_of_one_key(count: int) -> list[list[str]]:
+    """Unlike passages of 60 words that hold the two phrases with the lowest hashes of many, so that all share their minima."""
     phrases = prose(2, 100_000)
     data = " ".join(phrases).encode()
     hashes = words(np.frombuffer(data, np.uint8), np.array([0, len(data)]))[2]
@@ -86,12 +86,24 @@ def test_repeats_around_common_phrases_are_all_found(spark):
     for k in range(SHINGLE):
         shingle = shingle * np.uint64(BASE) + hashes[k : k + len(shingle)]
     low, next_low = (phrases[at : at + SHINGLE] for at in (int(mix(shingle + np.uint64(k)).argmin()) for k in (0, 1)))
-    passages = [prose(50 + i, 20) + low + prose(60 + i, 10) + next_low + prose(70 + i, 20) for i in range(6)]
+    return [prose(50 + i, 20) + low + prose(60 + i, 10) + next_low + prose(70 + i, 20) for i in range(count)]
+
+
+def test_repeats_around_common_phrases_are_all_found(spark):
+    passages = passages_of_one_key(6)
     texts = {i: " ".join(prose(100 + i, 30) + passages[i % 6] + prose(200 + i, 30)) for i in range(12)}
     found = {(r.doc_id, r.first_doc_id, r.start_word, r.end_word) for r in repeated_passages(table(spark, texts), "doc_id", "text").collect()}
     assert found == {(i + 6, i, 30, 90) for i in range(6)}
 
 
+def test_repeats_of_any_passage_of_a_long_document_are_found(spark):
+    passages = passages_of_one_key(4)
+    long = [word for i, passage in enumerate(passages) for word in prose(300 + i, 90) + passage]
+    texts = {0: " ".join(long)} | {i: " ".join(prose(400 + i, 30) + passages[i] + prose(500 + i, 30)) for i in (1, 2, 3)}
+    found = {(r.doc_id, r.first_doc_id, r.start_word, r.end_word, r.first_start_word) for r in repeated_passages(table(spark, texts), "doc_id", "text").collect()}
+    assert found == {(i, 0, 30, 90, 150 * i + 90) for i in (1, 2, 3)}
+
+
 def test_passages_of_fifty_words_are_found(spark, documents):
     found = {(r.doc_id, r.first_doc_id): (r.start_word, r.end_word) for r in repeated_passages(documents, "doc_id", "text").collect()}
     assert found[4, 1] == (0, 60)
