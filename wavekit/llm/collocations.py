@@ -162,7 +162,7 @@ def phrases_of(max_words: int, known, known_words: int, spelled: bool):
                         lang = pa.array(langs, pa.string()).take(pa.array(owner[at]))
                         columns = [lang, pa.array(np.full(len(at), words, np.int32)), phrase, pa.array(size)]
                         yield pa.RecordBatch.from_arrays(columns, ["lang", "words", "phrase", "n"])
-                    elif words >= known_words:
+                    else:
                         yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(size)], ["key", "n"])
 
     return counted
