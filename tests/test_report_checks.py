@@ -30,7 +30,7 @@ def variant(spark, golden, **changes):
 
 
 def published(spark, root):
-    return {t: spark_rows(read_published(spark, f"{root}/{t}")) for t in DASHBOARD_TABLES}
+    return {t: spark_rows(read_published(spark, root, t)) for t in DASHBOARD_TABLES}
 
 
 def test_refresh_publishes_the_four_tables_as_defined(spark, golden):
@@ -43,7 +43,7 @@ def test_refresh_publishes_the_four_tables_as_defined(spark, golden):
             "comparison_wide": report.comparison_wide}
     for name, job in jobs.items():
         expected = job(spark, golden, WAVE)
-        cols, rows = spark_rows(read_published(spark, f"{root}/{name}"))
+        cols, rows = spark_rows(read_published(spark, root, name))
         assert (cols, rows) == spark_rows(expected)
         assert summary[name]["n_rows"] == sum(rows.values())
         assert summary[name]["n_columns"] == len(cols)

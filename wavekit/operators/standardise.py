@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wavekit.functions import cell_key, round_half_even, stratum_prefix
 from wavekit.sources.mapping import OUTLET_TYPE, REGION, URBANITY, MappingSheet
+from wavekit.sources.survey import PARTITION
 
 REGION_LABEL = "_region"
 URBANITY_CODE = "_urbanity_code"
@@ -61,5 +62,9 @@ def standardise(survey: DataFrame, sheet: MappingSheet, keep: tuple[str, ...] =
 
 
 def for_wave(survey: DataFrame, wave: str) -> DataFrame:
-    """Rows of one wave, matched exactly (case and blanks count)."""
-    return survey.where(F.col("WAVE") == F.lit(wave))
+    """Rows of one wave, matched exactly (case and blanks count).
+
+    Of an ingested survey only the wave's own folder is read.
+    """
+    rows = survey.where(F.col("WAVE") == F.lit(wave))
+    return rows.where(F.col(PARTITION) == F.lit(wave)) if PARTITION in survey.columns else rows

@@ -2,21 +2,18 @@
 
 The table is dealt into hash buckets of RECORD_ID.  An upsert reads only the
 buckets that the incoming rows fall into, keeps the newer version of every
-record, and writes these buckets into a new folder.  A small list then says
-which folder holds each bucket.  Readers follow the newest complete list, so
-they see the table before or after an upsert and never in between, and an
-upsert that stops halfway changes nothing.  Applying the same rows again, or
+record, and writes these buckets into a new folder.  A list then says which
+folder holds each bucket, so readers see the table before or after an upsert and
+never in between, and an upsert that stops halfway changes nothing.  Applying the same rows again, or
 in any split and order, gives the same table.
 
-Replaced bucket folders stay until the owner of the table removes them.  Only
-one writer may work on a table at a time.
+Replaced bucket folders stay until the owner of the table removes them;
+``wavekit.sources.versions.unused_folders`` names them.  Only one writer may
+work on a table at a time.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +22,7 @@ from wavekit.plans.inputs import WaveInputs
 from wavekit.session import work_dir
 from wavekit.sources.publish import check_not_input
 from wavekit.sources.survey import SURVEY_SCHEMA, check_required, typed_survey
+from wavekit.sources.versions import commit_folders, current_folders, new_folder
 
 BUCKET = "_bucket"
 DEFAULT_BUCKETS = 64
@@ -34,22 +32,19 @@ def bucket_of(n_buckets: int):
     return F.pmod(F.xxhash64(F.col(KEY)), F.lit(n_buckets)).cast("int")
 
 
-def bucket_folders(spark: SparkSession, path: str) -> tuple[int, dict[int, str]]:
-    """Number of the newest list and the folder of each bucket; 0 and none before the first upsert."""
-    try:
-        lists = spark.read.schema("version long, bucket int, folder string").parquet(f"{path}/lists")
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return 0, {}
-    version = lists.agg(F.max("version")).first()[0]
-    rows = lists.where(F.col("version") == F.lit(version)).collect() if version else []
-    return version or 0, {r["bucket"]: r["folder"] for r in rows}
+def bucket_name(bucket: int, n_buckets: int) -> str:
+    """A bucket's name in the lists, which thereby hold the number of buckets too."""
+    return f"{bucket}/{n_buckets}"
+
+
+def bucket_folders(spark: SparkSession, path: str) -> tuple[int, dict[str, str]]:
+    """Number of the newest version and the folder of each bucket; 0 and none before the first upsert."""
+    return current_folders(spark, path)
 
 
-def read_buckets(spark: SparkSession, path: str, folders: dict[int, str]) -> DataFrame:
+def read_buckets(spark: SparkSession, path: str, folders: dict[str, str]) -> DataFrame:
     """Rows of the given buckets; a bucket without rows has no folder and is not listed."""
-    paths = [f"{path}/{folder}/{BUCKET}={bucket}" for bucket, folder in sorted(folders.items())]
+    paths = [f"{path}/{folder}/{BUCKET}={name.partition('/')[0]}" for name, folder in sorted(folders.items())]
     return spark.read.schema(SURVEY_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], SURVEY_SCHEMA)
 
 
@@ -64,26 +59,25 @@ def merge_into_curated(updates: DataFrame, path: str, *, n_buckets: int = DEFAUL
 
     An older version never replaces a newer one: the kept row is always the
     greatest under the version order (latest SUBMITTED_AT, then greatest
-    UNIVERSE, then the whole row).  A table keeps the ``n_buckets`` it began
-    with.  Only bucket numbers and folder names reach the driver.
+    UNIVERSE, then the whole row).  ``n_buckets`` counts for a new table only; an
+    existing one keeps the number that it began with.  Only bucket numbers and
+    folder names reach the driver.
     """
     check_not_input(path, inputs)
     check_required(updates, (KEY,))
     spark = updates.sparkSession
     version, folders = bucket_folders(spark, path)
+    if folders:
+        n_buckets = int(next(iter(folders)).partition("/")[2])
     new = typed_survey(updates)
-    touched = [r[0] for r in new.select(bucket_of(n_buckets)).distinct().collect()]
+    touched = [bucket_name(r[0], n_buckets) for r in new.select(bucket_of(n_buckets)).distinct().collect()]
     if not touched:
         return
-    if folders and max(folders) >= n_buckets:
-        raise ValueError(f"the table at {path!r} has more than {n_buckets} buckets")
     old = read_buckets(spark, path, {b: folders[b] for b in touched if b in folders})
     merged = latest_versions(old.unionByName(new)).withColumn(BUCKET, bucket_of(n_buckets))
-    folder = f"rows-{version + 1}-{uuid.uuid4().hex[:8]}"
+    folder = new_folder(version + 1)
     merged.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(f"{path}/{folder}")
-    listed = [(version + 1, b, f) for b, f in (folders | dict.fromkeys(touched, folder)).items()]
-    lists = spark.createDataFrame(listed, "version long, bucket int, folder string")
-    lists.coalesce(1).write.mode("append").parquet(f"{path}/lists")
+    commit_folders(spark, path, version + 1, folders | dict.fromkeys(touched, folder))
 
 
 def survey_merge_latest(spark: SparkSession, tables_dir: str, curated_path: str | None = None,

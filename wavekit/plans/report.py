@@ -30,7 +30,7 @@ from wavekit.plans.sql_common import (
 )
 from wavekit.session import checkpoint_dir, work_dir
 from wavekit.sources.mapping import RegistryEntry
-from wavekit.sources.publish import publish_overwrite
+from wavekit.sources.publish import publish_release
 from wavekit.sources.summary import CELL, CELLNAME, DIMENSIONS
 from wavekit.sources.survey import check_required
 
@@ -247,16 +247,13 @@ def build_dashboard(inputs: WaveInputs, wave: str) -> dict[str, DataFrame]:
 
 
 def refresh_dashboard(inputs: WaveInputs, wave: str, out_root: str) -> DataFrame:
-    """Publish the four tables under ``out_root``, each replacing its old content.
+    """Publish the four tables under ``out_root`` as one release that replaces the last one.
 
     Returns one row per table: its name, row count and column count.
     """
     tables = build_dashboard(inputs, wave)
-    rows = []
-    for name in DASHBOARD_TABLES:
-        df = tables[name]
-        n = publish_overwrite(df, f"{out_root.rstrip('/')}/{name}", inputs=inputs.paths)
-        rows.append((name, n, len(df.columns)))
+    counts = publish_release({name: tables[name] for name in DASHBOARD_TABLES}, out_root.rstrip("/"), inputs=inputs.paths)
+    rows = [(name, n, len(tables[name].columns)) for name, n in counts.items()]
     return inputs.spark.createDataFrame(rows, "table string, n_rows bigint, n_columns int")
 
 

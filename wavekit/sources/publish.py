@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wavekit.functions import col_of, decimal_text
+from wavekit.sources.versions import commit_folders, current_folders, new_folder
 
 
 def _norm(path: str) -> str:
@@ -22,23 +23,52 @@ def check_not_input(target: str, inputs: tuple[str, ...] | list[str]) -> None:
             raise ValueError(f"refusing to write {target!r}: it overlaps input {p!r}")
 
 
-def publish_overwrite(df: DataFrame, target: str, *, inputs: tuple[str, ...] = (),
-                      fmt: str = "parquet") -> int:
-    """Replace the table at ``target`` in full with ``df``; return its row count.
+def publish_release(tables: dict[str, DataFrame], root: str, *, inputs: tuple[str, ...] = ()) -> dict[str, int]:
+    """Publish several tables under ``root`` as one release; return their row counts.
 
-    The write replaces every file of the earlier publication, so no earlier
-    row or column survives, and publishing the same table again gives the
-    same content.  The row count is observed during the write.
+    Every table is written in full to a new folder. Only when all of them stand
+    does one list make them the current release, so readers see all tables of
+    the old release or all of the new one, and a run that stops between two
+    tables leaves the old release in place. Tables of the old release that are
+    not among ``tables`` are no longer part of it. Row counts are observed during the writes.
     """
-    check_not_input(target, inputs)
-    seen = Observation("publish")
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format(fmt).save(target)
-    return int(seen.get["rows"])
+    check_not_input(root, inputs)
+    spark = next(iter(tables.values())).sparkSession
+    release = current_folders(spark, root)[0] + 1
+    folder = new_folder(release)
+    counts = {}
+    for name, df in tables.items():
+        seen = Observation(f"publish {name}")
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(f"{root}/{folder}/{name}")
+        counts[name] = int(seen.get["rows"])
+    commit_folders(spark, root, release, {name: f"{folder}/{name}" for name in tables})
+    return counts
+
+
+def read_release(spark: SparkSession, root: str) -> tuple[int, dict[str, DataFrame]]:
+    """Number and tables of the current release; 0 and none before the first.
+
+    The tables stay those of one release even if a new one is published while they are read.
+    """
+    release, folders = current_folders(spark, root)
+    return release, {name: spark.read.parquet(f"{root}/{folder}") for name, folder in folders.items()}
+
+
+ONLY_TABLE = "table"
+
+
+def publish_overwrite(df: DataFrame, target: str, *, inputs: tuple[str, ...] = ()) -> int:
+    """Replace the table published at ``target`` in full with ``df``; return its row count.
+
+    No earlier row or column survives for readers, and publishing the same table
+    again gives the same content.
+    """
+    return publish_release({ONLY_TABLE: df}, target, inputs=inputs)[ONLY_TABLE]
 
 
-def read_published(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:
-    """Read a published table back."""
-    return spark.read.format(fmt).load(target)
+def read_published(spark: SparkSession, target: str, table: str = ONLY_TABLE) -> DataFrame:
+    """Read a published table back; ``table`` names it in a release of several."""
+    return read_release(spark, target)[1][table]
 
 
 def _as_text(df: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wavekit.functions import col_of, nan_to_null
+from wavekit.sources.csv_records import csv_fields, csv_records
 from wavekit.sources.summary import strip_column_names
 
 SURVEY_SCHEMA = T.StructType([
@@ -34,6 +35,7 @@ REQUIRED = ("PSU", "PSU_STRATUM", "GEO_CODE", "OUTTYPENM", "UNIVERSE", "BEV_HAND
 MISSING_TOKENS = ("", "NA", "N/A", "NULL", "NaN", "nan", "#N/A")
 
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+CSV_ENCODING = "ISO-8859-1"
 
 
 def check_required(df: DataFrame, required=REQUIRED) -> None:
@@ -50,18 +52,12 @@ def scan_survey_csv(spark: SparkSession, path: str) -> DataFrame:
     NULL whatever the column type, and only then cast.  Quoted fields may hold
     commas, doubled quotes and line breaks; blanks inside fields are kept.
     Timestamps are wall-clock UTC.  A value that cannot take its type fails the
-    read rather than turning silently into NULL.
+    read rather than turning silently into NULL.  A large file is read by many
+    tasks, wherever its quoted line breaks fall.
     """
-    raw = (spark.read
-           .option("header", True)
-           .option("encoding", "ISO-8859-1")
-           .option("quote", '"')
-           .option("escape", '"')
-           .option("multiLine", True)
-           .option("ignoreLeadingWhiteSpace", False)
-           .option("ignoreTrailingWhiteSpace", False)
-           .option("mode", "FAILFAST")
-           .csv(path))
+    names = spark.read.option("header", True).option("encoding", CSV_ENCODING).csv(path).columns
+    fields = csv_records(spark, path).select(csv_fields(F.col("record"), CSV_ENCODING, len(names)).alias("_fields"))
+    raw = fields.select(*[F.col(f"_fields._{i}").alias(name) for i, name in enumerate(names)])
     raw = strip_column_names(raw)
     check_required(raw, SURVEY_COLUMNS)
     out = []
