@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wavekit.llm import secrets
+from wavekit.llm import line_duplicates, secrets
 from wavekit.llm.contamination import contained_items
 from wavekit.llm.fingerprints import edit_likeness
 from wavekit.llm.line_duplicates import drop_repeated_lines, within_edits
@@ -236,3 +236,21 @@ def test_empty_tables_give_empty_results(spark):
         none.select(vote(F.col("text"), fit(none, "text", "n", "doc_id"), spark)),
     ):
         assert found.count() == 0
+
+
+@pytest.mark.parametrize(("count", "crowded", "closing"), [(4000, 8192, ""), (1000, 64, ""), (1000, 64, " and so it was written down in the made-up log")])
+def test_near_equal_lines_with_common_parts_are_all_found(spark, monkeypatch, count, crowded, closing):
+    # Made-up log lines: every pair differs in one letter, and all share more than a third of their bytes.
+    monkeypatch.setattr(line_duplicates, "CROWDED_LINES", crowded)
+    monkeypatch.setattr(line_duplicates, "SAMPLE", 4)
+    opening = "The made-up monitor of the northern station reports: "
+    own = [" ".join(prose(5000 + i, 5)) for i in range(count)]
+    texts = {i: opening + t + closing for i, t in enumerate(own)} | {10_000 + i: f"{opening}{t[:-2]}Q{t[-1]}{closing}" for i, t in enumerate(own)}
+    found = {(r.doc_id, r.first_key) for r in line_duplicates.repeated_lines(table(spark, texts), "doc_id", "text").collect()}
+    assert found == {(10_000 + i, i) for i in range(count)}
+
+
+def test_very_long_lines_are_compared_whole():
+    long = " ".join(prose(6, 200_000)).encode()
+    texts = [long, long[:500_000] + b"#" + long[500_000:-1], long[:-3] + b"###", b"x" + long]
+    assert within_edits(texts, np.array([0, 0, 0, 1]), np.array([1, 2, 3, 3]), 2).tolist() == [True, False, True, False]

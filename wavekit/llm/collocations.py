@@ -24,10 +24,25 @@ from wavekit.llm.spans import BASE, mix, ragged_index, slices, span_hashes, text
 MAX_WORDS = 3
 MIN_COUNT = 10
 TOP = 2000
-SHARD_BYTES = 1 << 23
+SHARD_BYTES = 1 << 22
+HASHED_BYTES = 1 << 20
 FILTER_BITS = 1 << 27  # fixed size; a fuller filter lets more rare phrases through to the exact count
-BLANKS = np.frombuffer(b" \t", np.uint8)
-BREAKS = np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8)
+WORD, BLANK, BREAK = range(3)
+KINDS = np.zeros(256, np.uint8)  # of bytes
+KINDS[list(b" \t")] = BLANK
+KINDS[list(b".,;:!?\n\x0b\x0c\r")] = BREAK
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+
+
+def stable_order(values: np.ndarray) -> np.ndarray:
+    """Positions of the values in rising order, equal ones as they come: sorted as one number with their position if that fits."""
+    bits = len(values).bit_length()
+    if int(values.max(initial=0)) >> (63 - bits):
+        return np.argsort(values, kind="stable")
+    packed = values.astype(np.int64) << bits | np.arange(len(values))
+    packed.sort()
+    return packed & ((1 << bits) - 1)
 
 
 class PhraseIndex:
@@ -37,15 +52,15 @@ class PhraseIndex:
         n = len(symbols)
         rank = symbols.astype(np.int64)
         width = 1
-        self.rows = np.argsort(rank, kind="stable")
+        self.rows = stable_order(rank) if max_words == 1 else rank
         while width < max_words:  # each pass doubles the number of words that the order looks at
             pair = rank * (rank.max() + 1) + np.roll(rank, -width)
-            self.rows = np.argsort(pair, kind="stable")
+            self.rows = stable_order(pair)
             ordered = pair[self.rows]
             rank[self.rows] = np.cumsum(np.append(False, ordered[1:] != ordered[:-1]))
             width *= 2
         self.before = symbols[self.rows - 1]
-        self.source = np.argsort(self.before, kind="stable")  # the row whose word before opens each row
+        self.source = stable_order(self.before)  # the row whose word before opens each row
         self.first = symbols[self.rows]
         self.interval = np.zeros(n, np.int64)
         self.alive = np.ones(n, bool)
@@ -72,6 +87,13 @@ class PhraseIndex:
         self.alive[ragged_index(begin, size)] = True
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the words, a stretch of about HASHED_BYTES at a time, because a stretch takes many times its size."""
+    cuts = np.searchsorted(starts, np.arange(0, len(data) + HASHED_BYTES, HASHED_BYTES))
+    parts = [(starts[a:b], ends[a:b]) for a, b in zip(cuts, cuts[1:]) if a < b]
+    return np.concatenate([np.zeros(0, np.uint64), *(span_hashes(data[s[0] : e[-1]], s - s[0], e - s[0]) for s, e in parts)])
+
+
 def shard_words(texts: pa.Array, langs: list[str]) -> tuple[np.ndarray, np.ndarray, pa.Array, np.ndarray]:
     """Word numbers with 0 between pieces, the hash and string of each number, and the text of each position.
 
@@ -79,8 +101,8 @@ def shard_words(texts: pa.Array, langs: list[str]) -> tuple[np.ndarray, np.ndarr
     has a number for each language.
     """
     data, edges = text_bytes(texts)
-    breaks = np.isin(data, BREAKS)
-    word = ~(breaks | np.isin(data, BLANKS))
+    kinds = KINDS[data]
+    word = kinds == WORD
     inner = edges[(edges > 0) & (edges < len(data))]
     begins, ends = word.copy(), word.copy()
     begins[1:] &= ~word[:-1]
@@ -88,19 +110,19 @@ def shard_words(texts: pa.Array, langs: list[str]) -> tuple[np.ndarray, np.ndarr
     begins[inner], ends[inner - 1] = word[inner], word[inner - 1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     owner = np.searchsorted(edges, starts, side="right") - 1
-    lower = np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
+    lower = LOWER[data]
     joined = np.frombuffer("".join(langs).encode(), np.uint8)
     lang_ends = np.cumsum([len(lang.encode()) for lang in langs])
     lang_hash = span_hashes(joined, np.append(0, lang_ends[:-1]), lang_ends) if len(langs) else np.zeros(0, np.uint64)
-    hashes = mix(span_hashes(lower, starts, ends) * np.uint64(BASE) + lang_hash[owner])
+    hashes = mix(word_hashes(lower, starts, ends) * np.uint64(BASE) + lang_hash[owner])
     values, example, number = np.unique(hashes, return_index=True, return_inverse=True)
 
-    piece = np.append(0, np.cumsum(breaks))[starts]
+    piece = np.searchsorted(np.flatnonzero(kinds == BREAK), starts)
     new = np.append(True, (piece[1:] != piece[:-1]) | (owner[1:] != owner[:-1]))[: len(starts)]
     at = np.arange(len(starts)) + np.cumsum(new)
-    symbols = np.zeros(len(starts) + int(new.sum()) + 1, np.int64)
+    symbols = np.zeros(len(starts) + int(new.sum()) + 1, np.int32)
     symbols[at] = number + 1
-    texts_at = np.zeros(len(symbols), np.int64)
+    texts_at = np.zeros(len(symbols), np.int32)
     texts_at[at] = owner
 
     sizes = ends[example] - starts[example]
