@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 CLASS = 4
+MOST_PADDING = 1 / 64
 
 
 def combinations(classes: int) -> list[tuple[int, ...]]:
@@ -68,6 +69,26 @@ def plan_windows(histogram: np.ndarray, window: int) -> list[tuple[tuple[int, ..
     return plan
 
 
+def plan_with_cuts(histogram: np.ndarray, window: int) -> tuple[list[tuple[tuple[int, ...], int]], np.ndarray]:
+    """A plan with little padding, and how many pieces of each length it cuts at half a window.
+
+    Pieces over half a window can't share one. Where one leaves more than
+    MOST_PADDING of its window empty it is cut: the first parts fill windows in
+    pairs, and the short ones fill gaps.
+    """
+    plan = plan_windows(histogram, window)
+    half, cuts = window // 2, np.zeros(window + 1, np.int64)
+    for lengths, repeats in plan:
+        if half < max(lengths) < window and window - sum(lengths) > MOST_PADDING * window:
+            cuts[max(lengths)] += repeats
+    if not cuts.any():
+        return plan, cuts
+    parts = histogram - cuts
+    parts[half] += cuts.sum()
+    parts[1 : window - half] += cuts[half + 1 : window]
+    return plan_windows(parts, window), cuts
+
+
 def _take(left: np.ndarray, lengths: list[int], plan: list, most: int) -> int:
     times = min(most, *(int(left[n]) // lengths.count(n) for n in lengths))
     for n in lengths:
