@@ -27,6 +27,8 @@ TOP = 2000
 SHARD_BYTES = 1 << 22
 HASHED_BYTES = 1 << 20
 FILTER_BITS = 1 << 27  # fixed size; a fuller filter lets more rare phrases through to the exact count
+BUCKET_BITS = 13  # of a key; 32 more tell the phrases of a bucket apart
+MOST_COUNTED = 32_767
 WORD, BLANK, BREAK = range(3)
 KINDS = np.zeros(256, np.uint8)  # of bytes
 KINDS[list(b" \t")] = BLANK
@@ -141,16 +143,27 @@ def phrase_keys(hashes: np.ndarray, symbols: np.ndarray, at: np.ndarray, words:
 
 
 def _frequent(bits: np.ndarray | None, keys: np.ndarray) -> np.ndarray:
-    slot = keys % np.uint64(FILTER_BITS)
+    slot = (keys >> np.uint64(32 - BUCKET_BITS)) % np.uint64(FILTER_BITS)
     return np.ones(len(keys), bool) if bits is None else (bits[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
+def bucketed(keys: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
+    """One row for each bucket of keys: 32 bits of every key, and the counts up to MOST_COUNTED."""
+    order = np.argsort(keys)
+    keys, counts = keys[order], np.minimum(sizes[order], MOST_COUNTED).astype(np.int16)
+    bucket = (keys >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
+    begins = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))[: len(keys)]
+    short = (keys >> np.uint64(32 - BUCKET_BITS)).astype(np.uint32).view(np.int32)
+    offsets = pa.array(np.append(begins, len(keys)).astype(np.int32))
+    return pa.RecordBatch.from_arrays([pa.array(bucket[begins]), pa.ListArray.from_arrays(offsets, short), pa.ListArray.from_arrays(offsets, counts)], ["bucket", "keys", "counts"])
+
+
 def phrases_of(max_words: int, known, known_words: int, spelled: bool):
     """Counts per shard of the phrases of up to `max_words` words.
 
     `known` is a broadcast filter of the frequent phrases of up to `known_words`
-    words. Without `spelled`, rows are (key, n). With it they are (lang, words,
-    phrase, n), frequent phrases only, and the number of all words as a phrase of 0.
+    words. Without `spelled`, rows are those of `bucketed` for longer phrases. With it they are (lang,
+    words, phrase, n), and the number of all words as a phrase of 0.
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,7 +182,7 @@ def phrases_of(max_words: int, known, known_words: int, spelled: bool):
                     yield pa.RecordBatch.from_arrays(columns, ["lang", "words", "phrase", "n"])
                 if len(symbols) == 1:
                     continue
-                index = PhraseIndex(symbols, max_words)
+                index, listed = PhraseIndex(symbols, max_words), []
                 for words in range(1, max_words + 1):
                     begin, size = index.extend()
                     at = index.rows[begin]
@@ -184,21 +197,28 @@ def phrases_of(max_words: int, known, known_words: int, spelled: bool):
                         lang = pa.array(langs, pa.string()).take(pa.array(owner[at]))
                         columns = [lang, pa.array(np.full(len(at), words, np.int32)), phrase, pa.array(size)]
                         yield pa.RecordBatch.from_arrays(columns, ["lang", "words", "phrase", "n"])
-                    else:
-                        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(size)], ["key", "n"])
+                    elif words > known_words:
+                        listed.append((keys, size))
+                if listed:
+                    yield bucketed(*map(np.concatenate, zip(*listed)))
 
     return counted
 
 
-def frequent_filter(counts: DataFrame, min_count: int):
-    """Broadcast bit table, of FILTER_BITS bits at any corpus size, of the keys that occur `min_count` times or more."""
-    often = counts.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    # Keys are unsigned: their lowest bits are the slot, whatever the sign.
-    slot = F.col("key").bitwiseAND(FILTER_BITS - 1)
-    bits = often.groupBy(F.shiftright(slot, 6).cast("int").alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(key & 63 as int))")).alias("bits")).toArrow()
+def frequent_filter(counts: DataFrame, min_count: int, known):
+    """`known` and the keys that occur `min_count` times or more, as a broadcast bit table of FILTER_BITS bits at any corpus size.
+
+    Phrases whose keys agree in the bits that are kept are counted together, so
+    the filter may let a rare phrase through but never stops a frequent one.
+    """
+    keys = counts.repartition("bucket").select("bucket", F.inline(F.arrays_zip("keys", "counts")))
+    often = keys.groupBy("bucket", "keys").agg(F.sum("counts").alias("n")).where(F.col("n") >= min(min_count, MOST_COUNTED))
+    slot = F.col("keys").bitwiseAND(FILTER_BITS - 1)
+    bits = often.groupBy(F.shiftright(slot, 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, keys & 63)")).alias("bits")).toArrow()
     table = np.zeros(FILTER_BITS // 64, np.int64)
     table[bits["at"].to_numpy()] = bits["bits"].to_numpy()
-    return counts.sparkSession.sparkContext.broadcast(table.view(np.uint64))
+    table = table.view(np.uint64)
+    return counts.sparkSession.sparkContext.broadcast(table if known is None else table | known.value)
 
 
 def frequent_phrases(docs: DataFrame, text: str, lang: str, max_words: int = MAX_WORDS, min_count: int = MIN_COUNT) -> DataFrame:
@@ -211,9 +231,9 @@ def frequent_phrases(docs: DataFrame, text: str, lang: str, max_words: int = MAX
     """
     rows = docs.select(F.col(text).alias("text"), F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"))
     known, known_words = None, 0
-    for words in range(2, max_words):
-        counts = rows.mapInArrow(phrases_of(words, known, known_words, False), "key long, n long")
-        known, known_words = frequent_filter(counts, min_count), words
+    for words in range(2, max_words + 1):
+        counts = rows.mapInArrow(phrases_of(words, known, known_words, False), "bucket int, keys array<int>, counts array<smallint>")
+        known, known_words = frequent_filter(counts, min_count, known), words
     found = rows.mapInArrow(phrases_of(max_words, known, known_words, True), "lang string, words int, phrase string, n long")
     return found.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= min_count) | (F.col("words") == 0))
 
