@@ -152,3 +152,32 @@ def test_mapping_csv_without_ordinal_numbers_rows_in_file_order(spark, tiny, scr
     want = scan_mapping(spark, f"{tiny}/code_map.parquet")
     assert got.columns == want.columns
     assert spark_rows(got) == spark_rows(want)
+
+
+def test_one_large_csv_is_read_by_many_tasks(spark, scratch):
+    # Made-up notes with line breaks, doubled quotes and accents, some longer than a whole file block.
+    notes = {i: "\n".join([f'é "{i}" x,'] * (i % 7)) + "\n" * (i % 3) for i in range(1500)} | {700: 'a "b"\r\nc\n' * 3000, 701: ",\n\n" * 6000}
+    lines = [HEADER, *(f'{i},1,1-04,GV01,x,KIOSK,01,1.5,1,0,W1516,,"{n.replace(chr(34), chr(34) * 2)}"' for i, n in notes.items()), ""]
+    with open(f"{scratch}/large.csv", "wb") as f:
+        f.write("\n".join(lines).encode("latin-1"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8000")
+    try:
+        survey = scan_survey_csv(spark, f"{scratch}/large.csv")
+        assert survey.rdd.getNumPartitions() > 10
+        rows = survey.select("RECORD_ID", "INTERVIEWER_NOTE", "UNIVERSE").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(rows) == len(notes) and {r[2] for r in rows} == {1.5}
+    assert {r[0]: r[1] or "" for r in rows} == notes
+
+
+def test_a_wave_report_reads_only_its_folder_of_an_ingested_survey(spark, golden, scratch):
+    from wavekit.operators.standardise import for_wave
+
+    survey = spark.read.parquet(f"{golden}/outlet_survey.parquet")
+    ingest_survey(survey.union(survey.withColumn("WAVE", F.lit("W2"))), f"{scratch}/typed")
+    rows = for_wave(spark.read.parquet(f"{scratch}/typed"), "W3")
+    assert rows.count() == survey.where("WAVE = 'W3'").count()
+    filters = rows._jdf.queryExecution().executedPlan().toString().split("PartitionFilters")[1].split("PushedFilters")[0]
+    assert "wave_folder" in filters and "= W3" in filters

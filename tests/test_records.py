@@ -122,3 +122,12 @@ def test_a_merge_reads_only_the_buckets_it_touches(spark, sf001, scratch):
     merge_into_curated(survey.limit(1), path, n_buckets=8)
     _, after = bucket_folders(spark, path)
     assert sum(before[b] != after[b] for b in before) == 1
+
+
+def test_a_merge_with_another_number_of_buckets_loses_nothing(spark, sf001, scratch):
+    survey = spark.read.parquet(f"{sf001}/outlet_survey.parquet")
+    merge_into_curated(survey, f"{scratch}/eight", n_buckets=8)
+    before = fixed_part(read_curated(spark, f"{scratch}/eight"))
+    for other in (64, 3):
+        merge_into_curated(survey.limit(40), f"{scratch}/eight", n_buckets=other)
+        assert fixed_part(read_curated(spark, f"{scratch}/eight")) == before

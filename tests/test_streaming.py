@@ -72,3 +72,26 @@ def test_upsert_stream_equals_one_batch_merge(spark, tiny):
     got, want = read_curated(spark, curated), read_curated(spark, batch)
     assert got.count() == survey.select("RECORD_ID").distinct().count()
     assert spark_rows(got) == spark_rows(want)
+
+
+def test_current_totals_follow_corrections_across_a_restart(spark, tiny):
+    from wavekit.operators.records import latest_versions
+    from wavekit.streaming.current_totals import read_current_totals, start_current_totals
+
+    survey = spark.read.parquet(f"{tiny}/outlet_survey.parquet")
+    # A record that moves to another wave, and one that leaves its cell, the only one there.
+    moved = survey.where("WAVE = 'W1516' AND UNIVERSE > 0").limit(50).withColumn("SUBMITTED_AT", F.lit("2030-01-01").cast("timestamp")).withColumn("WAVE", F.lit("W1314"))
+    survey = survey.union(moved)
+    sheet = MappingSheet(spark.read.parquet(f"{tiny}/code_map.parquet"))
+    root = tempfile.mkdtemp(prefix="wavekit-stream-")
+
+    def run():
+        stream = survey_stream(spark, f"{root}/landing", survey.schema, max_files_per_trigger=1)
+        start_current_totals(stream, sheet, f"{root}/records", f"{root}/checkpoint", n_buckets=4).awaitTermination()
+
+    for i in reversed(range(DROPS)):
+        drop(survey, i).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        run()
+    run()
+    current = standardise(latest_versions(survey).where(F.col("WAVE").isNotNull()), sheet)
+    assert spark_rows(read_current_totals(spark, f"{root}/records")) == spark_rows(cell_totals(current, keys=("WAVE", "CELLNAME")))

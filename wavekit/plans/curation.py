@@ -14,8 +14,12 @@ work on a table at a time.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wavekit.operators.records import KEY, latest_versions
 from wavekit.plans.inputs import WaveInputs
@@ -53,15 +57,26 @@ def read_curated(spark: SparkSession, path: str) -> DataFrame:
     return read_buckets(spark, path, bucket_folders(spark, path)[1])
 
 
-def merge_into_curated(updates: DataFrame, path: str, *, n_buckets: int = DEFAULT_BUCKETS,
-                       inputs: tuple[str, ...] = ()) -> None:
+def read_beside(spark: SparkSession, path: str, name: str, schema: str) -> DataFrame:
+    """The table ``name`` that upserts keep beside the buckets, with the bucket of each row; empty before the first."""
+    buckets: dict[str, list[int]] = {}
+    for bucket, folder in bucket_folders(spark, path)[1].items():
+        buckets.setdefault(folder, []).append(int(bucket.partition("/")[0]))
+    parts = [spark.read.schema(schema).parquet(f"{path}/{folder}-{name}").where(F.col(BUCKET).isin(listed)) for folder, listed in buckets.items()]
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
+
+
+def merge_into_curated(updates: DataFrame, path: str, *, n_buckets: int = DEFAULT_BUCKETS, inputs: tuple[str, ...] = (),
+                       beside: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> None:
     """Upsert survey rows into the curated table at ``path`` by RECORD_ID.
 
     An older version never replaces a newer one: the kept row is always the
     greatest under the version order (latest SUBMITTED_AT, then greatest
     UNIVERSE, then the whole row).  ``n_buckets`` counts for a new table only; an
-    existing one keeps the number that it began with.  Only bucket numbers and
-    folder names reach the driver.
+    existing one keeps the number that it began with.  ``beside`` names tables
+    worked out from the rewritten buckets' rows, by functions that keep the
+    bucket column; they become current together with the rows.  Only bucket
+    numbers and folder names reach the driver.
     """
     check_not_input(path, inputs)
     check_required(updates, (KEY,))
@@ -77,6 +92,9 @@ def merge_into_curated(updates: DataFrame, path: str, *, n_buckets: int = DEFAUL
     merged = latest_versions(old.unionByName(new)).withColumn(BUCKET, bucket_of(n_buckets))
     folder = new_folder(version + 1)
     merged.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(f"{path}/{folder}")
+    rows = spark.read.schema(T.StructType([*SURVEY_SCHEMA, T.StructField(BUCKET, T.IntegerType())])).parquet(f"{path}/{folder}")
+    for name, make in (beside or {}).items():
+        make(rows).write.partitionBy(BUCKET).parquet(f"{path}/{folder}-{name}")
     commit_folders(spark, path, version + 1, folders | dict.fromkeys(touched, folder))
 
 
