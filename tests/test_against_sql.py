@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import diff, duckdb_over
-from wavekit.plans import corrections, drilldown, estimation, exports, fieldwork, history, quality, report, sheet, survey_rows
+from wavekit.plans import corrections, drilldown, estimation, exports, fieldwork, history, quality, report, sheet, suggestions, survey_rows
 from wavekit.plans.inputs import DEFAULT_WAVE
 from wavekit.plans.sql_common import extended_summary_cte, prepared_registry_cte
 from wavekit.streaming import jobs
@@ -47,6 +47,7 @@ CASES = [
     (estimation.wave_difference_ranges, estimation.WAVE_DIFFERENCE_RANGES_SQL),
     (estimation.estimate_outliers, estimation.ESTIMATE_OUTLIERS_SQL),
     (drilldown.universe_subtotals, drilldown.UNIVERSE_SUBTOTALS_SQL),
+    (suggestions.code_label_suggestions, suggestions.CODE_LABEL_SUGGESTIONS_SQL),
     (corrections.wave_label_repair, corrections.WAVE_LABEL_REPAIR_SQL),
     (quality.survey_quality_profile, quality.SURVEY_QUALITY_PROFILE_SQL),
     (quality.duplicate_records_report, quality.DUPLICATE_RECORDS_REPORT_SQL),
