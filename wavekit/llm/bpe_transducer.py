@@ -339,7 +339,17 @@ class Transducer:
         return out
 
 
-@functools.cache
+_compiled: dict[str, Transducer] = {}
+
+
 def transducer(path: str) -> Transducer:
     """One compiled tokenizer a process."""
-    return Transducer(path)
+    if path not in _compiled:
+        _compiled.clear()
+        _compiled[path] = Transducer(path)
+    return _compiled[path]
+
+
+def forget_tokenizers() -> None:
+    """Free the memory of compiled tokenizers, which outlive their tasks in workers that are used again."""
+    _compiled.clear()

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wavekit.llm.bpe_transducer import forget_tokenizers
 from wavekit.llm.graph import components
 from wavekit.llm.lineage import broadcast_if_small, saved
 from wavekit.llm.near_duplicates import lowest_labels, whole_groups
@@ -112,6 +113,7 @@ def lines_of(min_bytes: int, edits: int | None = None):
     """Rows of LINE_COLUMNS for the lines of at least min_bytes, with their filing keys if `edits` is given, else with shorter notices too."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_tokenizers()
         for batch in batches:
             done = 0
             for part in slices(batch["text"], 1 << 21):
@@ -313,8 +315,8 @@ def whole_copies(docs: DataFrame, found: DataFrame, key: str, text: str, copy_sh
     return pairs.where((F.col("held") >= copy_share * (F.col("held") + F.col("copy_own"))) & (F.col("held") >= copy_share * F.col("own"))).select("copy", "original")
 
 
-def drop_repeated_lines(docs: DataFrame, key: str, text: str, copy_share: float = 0.5, **options) -> DataFrame:
-    """The same rows and columns, with repeated lines taken out of the text, and `lines_dropped`, which replaces a column of that name.
+def drop_repeated_lines(docs: DataFrame, key: str, text: str, copy_share: float = 0.5, count: str = "lines_dropped", **options) -> DataFrame:
+    """The same rows and columns, with repeated lines taken out of the text, and their number as column `count`, which replaces one of that name.
 
     A document that is a copy of one earlier document as a whole (`whole_copies`)
     keeps the lines it has from there, so that document-level deduplication can
@@ -332,8 +334,8 @@ def drop_repeated_lines(docs: DataFrame, key: str, text: str, copy_share: float
     takes = F.col("_numbers").isNotNull() & F.col(text).isNotNull()
     kept = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("_numbers", i))
     return joined.select(
-        *[F.when(takes, F.array_join(kept, "\n")).otherwise(F.col(c)).alias(c) if c == text else F.col(c) for c in docs.columns if c != "lines_dropped"],
-        F.when(takes, F.size("_numbers")).otherwise(0).alias("lines_dropped"),
+        *[F.when(takes, F.array_join(kept, "\n")).otherwise(F.col(c)).alias(c) if c == text else F.col(c) for c in docs.columns if c != count],
+        F.when(takes, F.size("_numbers")).otherwise(0).alias(count),
     )
 
 

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wavekit.llm.bpe_transducer import forget_tokenizers
 from wavekit.llm.spans import slices, text_bytes, words
 
 MAX_LABELLED = 8192
@@ -116,6 +117,7 @@ def vote(text: Column, model: VotingModel | None, spark: SparkSession) -> Column
 
     @F.arrow_udf("double")
     def scored(texts: pa.Array) -> pa.Array:
+        forget_tokenizers()
         parts = [shared.value.scores(term_matrix(part)) for part in slices(texts, 1 << 21)]
         return pa.array(np.clip(np.concatenate([np.zeros(0), *parts]), 0, 1).astype(float))
 
