@@ -104,6 +104,35 @@ def test_repeats_of_any_passage_of_a_long_document_are_found(spark):
     assert found == {(i, 0, 30, 90, 150 * i + 90) for i in (1, 2, 3)}
 
 
+def stretch_of(a: list[str], b: list[str]) -> int:
+    """Words of the best stretch of two equally long passages, a mismatch cancelling four matches."""
+    best = score = begin = 0
+    for i, (x, y) in enumerate(zip(a, b), 1):
+        score += 1 if x == y else -4
+        if score <= 0:
+            score, begin = 0, i
+        elif score > best:
+            best, length = score, i - begin
+    return length
+
+
+@pytest.mark.parametrize("changed", [3, 6])
+def test_nine_in_ten_near_equal_passages_are_found(spark, changed):
+    rnd, texts, accepted = random.Random(changed), {}, set()
+    for i in range(300):
+        passage = prose(20_000 + i, 60)
+        other = list(passage)
+        for at in rnd.sample(range(60), changed):
+            other[at] = f"changed{at}"
+        texts[i] = " ".join(prose(30_000 + i, 40) + passage + prose(40_000 + i, 40))
+        texts[1000 + i] = " ".join(prose(50_000 + i, 25) + other + prose(60_000 + i, 70))
+        if stretch_of(passage, other) >= 50:
+            accepted.add((1000 + i, i))
+    found = {(r.doc_id, r.first_doc_id) for r in repeated_passages(table(spark, texts), "doc_id", "text").collect()}
+    assert found <= {(1000 + i, i) for i in range(300)}
+    assert len(accepted) > 150 and len(found & accepted) >= 0.9 * len(accepted)
+
+
 def test_passages_of_fifty_words_are_found(spark, documents):
     found = {(r.doc_id, r.first_doc_id): (r.start_word, r.end_word) for r in repeated_passages(documents, "doc_id", "text").collect()}
     assert found[4, 1] == (0, 60)
