@@ -24,7 +24,7 @@ KEY_RUN = r"[A-Za-z0-9_+/=.@:~-]{20,}"
 # A name with = or : before the candidate, an opening quote, and the candidate itself.
 CANDIDATE = r"""(?:[A-Za-z_]\w*\s{0,3}[=:]\s{0,3})?["']?[A-Za-z0-9_+/=.@:~-]{20,}["']?"""
 # The same with up to three words before it, and a look at two words after it.
-BEFORE, AFTER = r"((?:\w{1,40}[^\w\n]{1,3}){0,3}?)", r"(?=((?:[^\w\n]{1,3}\w{1,40}){0,2}))"
+BEFORE, AFTER = r"((?:\b(?:\w{1,40}+[^\w\n]{1,3}){1,3}?)??)", r"(?=((?:[^\w\n]{1,3}\w{1,40}){0,2}))"
 KEY_PART = r"""["']?([A-Za-z0-9_+/=.@:~-]{20,})["']?$"""
 NAMES = "token|secret|passw|pwd|api_?key|credential|auth|private"
 PLACEHOLDERS = "example|sample|test|dummy|placeholder|changeme|your|xxxx|1234567|abcdef"
@@ -50,10 +50,11 @@ def candidates(docs: DataFrame, key: str, text: str, words: list[str] | None = N
     to. The words around it are those of its first place. `words` are the words
     that count as common ones.
     """
-    held = docs.where(F.col(text).rlike(KEY_RUN))
+    # The costly pattern only sees texts with a candidate, wherever Spark moves it in the plan.
+    held = F.when(F.col(text).rlike(KEY_RUN), F.col(text))
     names = ("context", "before", "after")
-    found = [F.regexp_extract_all(F.col(text), F.lit(f"{BEFORE}({CANDIDATE}){AFTER}"), F.lit(group)).alias(name) for name, group in zip(names, (2, 1, 3))]
-    found = held.select(F.col(key), *found).select(key, "context", F.arrays_zip(*names).alias("places"))
+    found = [F.regexp_extract_all(held, F.lit(f"{BEFORE}({CANDIDATE}){AFTER}"), F.lit(group)).alias(name) for name, group in zip(names, (2, 1, 3))]
+    found = docs.select(F.col(key), *found).select(key, "context", F.arrays_zip(*names).alias("places"))
     first = F.filter("places", lambda place, i: F.array_position("context", place["context"]) == i + 1)
     found = found.select(key, F.inline(first))
     found = found.withColumn("finding", F.regexp_extract("context", KEY_PART, 1)).where(F.length("finding") >= MIN_CHARS)
