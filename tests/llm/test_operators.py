@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wavekit.llm import line_duplicates, secrets
+from wavekit.llm import line_duplicates, near_duplicates, secrets
 from wavekit.llm.contamination import contained_items
 from wavekit.llm.fingerprints import edit_likeness
 from wavekit.llm.line_duplicates import drop_repeated_lines, within_edits
@@ -77,6 +77,22 @@ def test_links_between_blocks_of_a_large_group_count(spark):
     assert [r[0] for r in found] == [0]
 
 
+def pairs_in_one_family(count: int) -> dict[int, str]:
+    """Made-up texts of which all share most words, but only 2 i and 2 i + 1 are near duplicates."""
+    common, texts = prose(7, 75), {}
+    for i in range(count):
+        own = prose(8000 + i, 25)
+        texts[2 * i] = " ".join(common + own)
+        texts[2 * i + 1] = " ".join(common[:30] + [f"edit{i}"] + common[31:] + own[:-1] + ["end"])
+    return texts
+
+
+def test_pairs_among_many_texts_of_one_template_are_all_found(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "NODE_ROWS", 32)
+    found = near_duplicate_groups(table(spark, pairs_in_one_family(600)), "doc_id", "text").collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(1200)}
+
+
 def passages_of_one_key(count: int) -> list[list[str]]:
     """Unlike passages of 60 words that hold the two phrases with the lowest hashes of many, so that all share their minima."""
     phrases = prose(2, 100_000)

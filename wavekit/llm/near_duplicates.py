@@ -4,8 +4,10 @@ A document is the set of its word shingles. Each of several independent trees
 branches the documents by a minwise token: a node's own random choice picks
 which minimum hash of a document decides its branch, so similar documents tend
 to stay together and others part. Branching stops at nodes small enough to
-compare all their sketches. Documents whose sketches look alike form candidate
-groups, and within each group the full sets decide the links.
+compare all their sketches. What it has parted is compared across the branches
+of each first node, so branching saves work and loses no pair. Documents whose
+sketches look alike form candidate groups, and within each group the full sets
+decide the links.
 
 Two documents of similarity 0.8 miss each other in one tree's first level with
 probability 0.2, and in all eight with less than 0.00001.
@@ -30,6 +32,7 @@ LEVELS = 4
 HASHES = 128
 NODE_ROWS = 256
 NODE_SHINGLES = 1 << 20
+BLOCK_SKETCHES = 8192
 # Sketches estimate similarity with a deviation of 0.035 at 0.8.
 SKETCH_MARGIN = 0.14
 MULTIPLIERS = np.random.default_rng(11).integers(1, 1 << 63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -137,18 +140,58 @@ def alike_in_nodes(least: float):
     return linked
 
 
-def candidate_links(sketches: DataFrame, similarity: float) -> DataFrame:
-    """Links (a, b) that connect documents with sketches alike, found in the nodes of all trees.
+def alike_across(similarity: float):
+    """Links (a, b) between the leaders of a node's asking rows and of its other rows, from sketches."""
+    least = (similarity - SKETCH_MARGIN) * HASHES
+
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "node"):
+            node, leaders, asks, sizes = (table[c].to_numpy() for c in ("node", "leader", "asks", "n_shingles"))
+            sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, HASHES)
+            edges = np.flatnonzero(np.concatenate([[True], node[1:] != node[:-1], [True]]))
+            links = set()
+            for a, b in zip(edges[:-1], edges[1:]):
+                asking, told = a + np.flatnonzero(asks[a:b]), a + np.flatnonzero(~asks[a:b])
+                told = told[np.argsort(sizes[told])]
+                others, leader = sketches[told], leaders[told]
+                # Sets of more unequal sizes cannot be similar enough.
+                low = np.searchsorted(sizes[told], np.floor(sizes[asking] * similarity))
+                high = np.searchsorted(sizes[told], np.ceil(sizes[asking] / similarity), side="right")
+                for i, x, y in zip(asking, low, high):
+                    near = ((others[x:y] == sketches[i]).sum(axis=1, dtype=np.uint8) >= least) & (leader[x:y] != leaders[i])
+                    links.update((int(leaders[i]), int(other)) for other in np.unique(leader[x:y][near]))
+            yield pa.RecordBatch.from_arrays([pa.array([link[k] for link in links], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    return linked
+
+
+def dealt_to_meet(rows: DataFrame, split: DataFrame, *columns: str) -> DataFrame:
+    """Blocks in which all rows of a group outside its main cluster, the asking ones, meet all rows of the group.
+
+    `split` has each group's main cluster and into how many parts its rows, `told`,
+    and those outside that cluster, `asking`, are dealt. Blocks come whole and sorted.
+    """
+    rows = rows.join(broadcast_if_small(split), "group")
+    told = rows.select("*", F.lit(False).alias("asks"), F.pmod(F.xxhash64("id"), "told").alias("x"), F.explode(F.expr("sequence(0, asking - 1)")).alias("y"))
+    asking = rows.where("leader <> main").select("*", F.lit(True).alias("asks"), F.explode(F.expr("sequence(0, told - 1)")).alias("x"), F.pmod(F.xxhash64("id"), "asking").alias("y"))
+    dealt = told.unionByName(asking).select(F.xxhash64("group", "x", "y").alias("node"), "leader", "asks", *columns)
+    return dealt.repartition("node").sortWithinPartitions("node")
+
+
+def candidate_links(sketches: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame | None]:
+    """Links (a, b) between documents with sketches alike, found in the nodes of all trees, and the rows of first nodes that branch.
 
     A node of more than NODE_ROWS documents branches on. Where even the deepest
     node is larger, its documents are near copies of each other: they are dealt
-    into blocks, differently in each tree, and the trees together connect them.
+    into blocks, differently in each tree, and the trees together connect most of
+    them. Similar documents may part on the way, so the first nodes that branch
+    are returned too (None if there are none), for `links_across_branches`.
     """
     trees = F.sequence(F.lit(0), F.lit(TREES - 1))
-    rows = sketches.select("id", "sketch", "paths", F.explode(trees).alias("tree"))
-    rows = rows.select("id", "sketch", "tree", *[F.element_at("paths", F.col("tree") * LEVELS + k + 1).alias(f"k{k}") for k in range(LEVELS)])
+    rows = sketches.select("id", "n_shingles", "sketch", "paths", F.explode(trees).alias("tree"))
+    rows = rows.select("id", "n_shingles", "sketch", "tree", *[F.element_at("paths", F.col("tree") * LEVELS + k + 1).alias(f"k{k}") for k in range(LEVELS)])
     rows = saved(rows.withColumn("node", F.col("k0")))
-    small = []
+    small, crowded = [], None
     for k in range(1, LEVELS + 1):
         large = saved(rows.groupBy("node").count().where(F.col("count") > NODE_ROWS).withColumnRenamed("node", "large"))
         if large.isEmpty():
@@ -158,9 +201,39 @@ def candidate_links(sketches: DataFrame, similarity: float) -> DataFrame:
         large = broadcast_if_small(large)
         small.append(rows.join(large, F.col("node") == F.col("large"), "left_anti"))
         rows = saved(rows.join(large, F.col("node") == F.col("large")).withColumn("node", deeper).drop("large", "count"))
+        crowded = rows if crowded is None else crowded
     for done in small:
         rows = rows.unionByName(done)
-    return rows.select("node", "id", "sketch").repartition("node").sortWithinPartitions("node").mapInArrow(alike_in_nodes(similarity - SKETCH_MARGIN), "a long, b long")
+    near = rows.select("node", "id", "sketch").repartition("node").sortWithinPartitions("node").mapInArrow(alike_in_nodes(similarity - SKETCH_MARGIN), "a long, b long")
+    return near, None if crowded is None else crowded.select(F.col("k0").alias("group"), "id", "n_shingles", "sketch")
+
+
+def links_across_branches(crowded: DataFrame, found: DataFrame, similarity: float) -> DataFrame | None:
+    """Links between the clusters (id, leader) that share a first node but parted in it; None if each such node is one cluster.
+
+    All documents outside a node's largest cluster are compared with all of the
+    node, in blocks. That grows with the square of a node only where many of its
+    documents are unlike.
+    """
+    rows = crowded.join(found, "id", "left").withColumn("leader", F.coalesce("leader", "id"))
+    clusters = rows.groupBy("group", "leader").count()
+    blocks = [F.ceil(part / BLOCK_SKETCHES).alias(name) for name, part in (("told", F.sum("count")), ("asking", F.sum("count") - F.max("count")))]
+    split = saved(clusters.groupBy("group").agg(F.max_by("leader", F.struct("count", "leader")).alias("main"), *blocks).where("asking > 0"))
+    if split.isEmpty():
+        return None
+    return dealt_to_meet(rows, split, "n_shingles", "sketch").mapInArrow(alike_across(similarity), "a long, b long")
+
+
+def candidate_groups(sketches: DataFrame, similarity: float) -> DataFrame:
+    """(id, group) of all documents that sketches alike connect to others; the group is its smallest id."""
+    near, crowded = candidate_links(sketches, similarity)
+    found = components(near).withColumnsRenamed({"node": "id", "component": "leader"})
+    links = None if crowded is None else links_across_branches(crowded, found, similarity)
+    if links is not None:
+        onward = saved(components(links))
+        alone = onward.select(F.col("node").alias("id"), F.col("component").alias("leader"))
+        found = renamed(found, onward.withColumnsRenamed({"node": "leader", "component": "next"})).union(alone).distinct()
+    return found.withColumnRenamed("leader", "group")
 
 
 def linked_in_groups(width: int, percent: int):
@@ -237,11 +310,8 @@ def links_across(texts: DataFrame, found: DataFrame, parted: DataFrame, width: i
     split = saved(clusters.groupBy("group").agg(F.max_by("leader", F.struct("load", "leader")).alias("main"), *blocks).where("asking > 0"))
     if split.isEmpty():
         return None
-    rows = texts.select("id", "group", "text").join(broadcast_if_small(split), "group").join(found, "id")
-    told = rows.select("*", F.lit(False).alias("asks"), F.pmod(F.xxhash64("id"), "told").alias("x"), F.explode(F.expr("sequence(0, asking - 1)")).alias("y"))
-    asking = rows.where("leader <> main").select("*", F.lit(True).alias("asks"), F.explode(F.expr("sequence(0, told - 1)")).alias("x"), F.pmod(F.xxhash64("id"), "asking").alias("y"))
-    dealt = told.unionByName(asking).select(F.xxhash64("group", "x", "y").alias("node"), "leader", "asks", "text")
-    return dealt.repartition("node").sortWithinPartitions("node").mapInArrow(linked_across(width, percent), "a long, b long")
+    rows = texts.select("id", "group", "text").join(found, "id")
+    return dealt_to_meet(rows, split, "text").mapInArrow(linked_across(width, percent), "a long, b long")
 
 
 def renamed(found: DataFrame, onward: DataFrame) -> DataFrame:
@@ -295,8 +365,7 @@ def near_duplicate_groups(docs: DataFrame, key: str, text: str, width: int = 5,
     sketches = saved(rows.select("id", sketch(F.col("text"), width).alias("s")).select("id", "s.*"))
     same = sketches.where("n_shingles > 0").groupBy("set_hash", "n_shingles").agg(F.min("id").alias("lowest"))
     distinct = sketches.join(same.select(F.col("lowest").alias("id")), "id", "left_semi").dropDuplicates(["id"])
-    groups = components(candidate_links(distinct, percent / 100)).withColumnsRenamed({"node": "id", "component": "group"})
-    sized = saved(groups.join(distinct.select("id", "n_shingles"), "id"))
+    sized = saved(candidate_groups(distinct, percent / 100).join(distinct.select("id", "n_shingles"), "id"))
     texts = saved(rows.join(broadcast_if_small(sized), "id"))
     leaders = confirmed_groups(texts, width, percent)
     classes = same.join(leaders, same.lowest == leaders.id, "left").select("set_hash", "n_shingles", F.coalesce("leader", "lowest").alias("component_id"))
