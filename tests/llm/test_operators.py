@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from wavekit.llm import line_duplicates, near_duplicates, secrets
+from wavekit.llm.bpe_transducer import Transducer
 from wavekit.llm.contamination import contained_items
 from wavekit.llm.fingerprints import edit_likeness
 from wavekit.llm.line_duplicates import drop_repeated_lines, within_edits
@@ -53,6 +54,12 @@ def test_token_counts_equal_the_library(spark, documents):
     assert [r.found for r in rows] == [len(library.encode(r.text or "", add_special_tokens=False).ids) for r in rows]
 
 
+def test_few_texts_use_a_small_part_of_the_transition_table():
+    machine = Transducer(tokenizer_file())
+    machine.encode([b"A few words, zebras and xylophones."])
+    assert np.flatnonzero(machine.goto).max() < 100 * 256
+
+
 def test_near_duplicates_share_the_lowest_key(spark, documents):
     found = {r.doc_id: (r.component_id, r.n_shingles) for r in near_duplicate_groups(documents, "doc_id", "text").collect()}
     assert [found[i][0] for i in (1, 2, 3, 4)] == [1, 1, 1, 4]

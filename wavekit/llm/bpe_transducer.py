@@ -108,23 +108,30 @@ class Transducer:
         self._forget_pairs()
 
     def _build_automaton(self) -> None:
-        """Nodes are the beginnings of vocabulary entries; node 0 is the empty one."""
-        self.nodes = {b"": 0}
-        for token in self.ids:
-            for n in range(1, len(token) + 1):
-                self.nodes.setdefault(token[:n], len(self.nodes))
-        self.strings = list(self.nodes)
+        """Nodes are the beginnings of vocabulary entries; node 0 is the empty one.
+
+        The others get their numbers when they are first reached, so that the used
+        part of the transition table stays small and in one piece.
+        """
+        self.nodes: dict[bytes, int | None] = dict.fromkeys(token[:n] for token in self.ids for n in range(1, len(token) + 1))
+        self.nodes[b""] = 0
+        self.strings = [b""]
+        self.longest = np.zeros(len(self.nodes), np.int64)  # entry that is a suffix of the node
         self.goto = np.zeros(len(self.nodes) * 256, np.int32)  # next node + 1; pages never used take no memory
         self.token_len = np.zeros(len(self.rank), np.int64)
         self.shorter = np.zeros(len(self.rank), np.int64)  # the longest entry that is a proper suffix
         for token, i in self.ids.items():
             self.token_len[i] = len(token)
             self.shorter[i] = next((self.ids[token[k:]] for k in range(1, len(token)) if token[k:] in self.ids), i)
-        self.longest = np.array([next((self.ids[s[k:]] for k in range(len(s)) if s[k:] in self.ids), 0) for s in self.strings])
 
     def _compile(self, node: int, byte: int) -> None:
         grown = self.strings[node] + bytes([byte])
-        self.goto[node * 256 + byte] = next(self.nodes[grown[k:]] for k in range(len(grown) + 1) if grown[k:] in self.nodes) + 1
+        target = next(grown[k:] for k in range(len(grown) + 1) if grown[k:] in self.nodes)
+        if self.nodes[target] is None:
+            self.nodes[target] = len(self.strings)
+            self.longest[len(self.strings)] = next((self.ids[target[k:]] for k in range(len(target)) if target[k:] in self.ids), 0)
+            self.strings.append(target)
+        self.goto[node * 256 + byte] = self.nodes[target] + 1
 
     def _forget_pairs(self) -> None:
         self.n_pairs = 0

@@ -118,7 +118,7 @@ def vote(text: Column, model: VotingModel | None, spark: SparkSession) -> Column
     @F.arrow_udf("double")
     def scored(texts: pa.Array) -> pa.Array:
         forget_tokenizers()
-        parts = [shared.value.scores(term_matrix(part)) for part in slices(texts, 1 << 21)]
+        parts = [shared.value.scores(term_matrix(part)) for part in slices(texts)]
         return pa.array(np.clip(np.concatenate([np.zeros(0), *parts]), 0, 1).astype(float))
 
     return scored(text)

@@ -63,7 +63,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, edges - edges[0]
 
 
-def slices(column: pa.Array, size: int = 1 << 21):
+def slices(column: pa.Array, size: int = 1 << 19):
     """Cut an Arrow text column into runs of whole texts of about `size` bytes, to bound memory.
 
     Each text counts as 1 kB more, so runs of short texts stay bounded too.
