@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import drop_near_copies
 from wavekit.llm import line_duplicates, near_duplicates, secrets
 from wavekit.llm.bpe_transducer import Transducer
 from wavekit.llm.contamination import contained_items
@@ -100,6 +101,12 @@ def test_pairs_among_many_texts_of_one_template_are_all_found(spark, monkeypatch
     assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(1200)}
 
 
+def test_the_pipeline_keeps_one_text_of_each_pair_of_one_template(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "NODE_ROWS", 32)
+    kept = drop_near_copies(spark, table(spark, pairs_in_one_family(600)), "").select("doc_id").collect()
+    assert sorted(r.doc_id for r in kept) == list(range(0, 1200, 2))
+
+
 def passages_of_one_key(count: int) -> list[list[str]]:
     """Unlike passages of 60 words that hold the two phrases with the lowest hashes of many, so that all share their minima."""
     phrases = prose(2, 100_000)
