@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 import random
+from hashlib import sha256
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -15,7 +17,7 @@ from corpus_pipeline import drop_near_copies
 from wavekit.llm import line_duplicates, near_duplicates, secrets
 from wavekit.llm.bpe_transducer import Transducer
 from wavekit.llm.contamination import contained_items
-from wavekit.llm.fingerprints import edit_likeness
+from wavekit.llm.fingerprints import digests_with_row_below, edit_likeness
 from wavekit.llm.line_duplicates import drop_repeated_lines, within_edits
 from wavekit.llm.near_duplicates import near_duplicate_groups
 from wavekit.llm.packing import pack
@@ -251,6 +253,15 @@ def test_fingerprints_follow_the_edit(spark, documents):
     assert rows.near_next[2] < rows.near_edited[2] and rows.near_next.between(0, 1).all()
 
 
+def test_fingerprints_of_large_batches_are_made_in_parts():
+    texts = [" ".join(prose(i, 50_000)) for i in range(4)]
+    parts = list(digests_with_row_below(iter([pa.RecordBatch.from_pydict({"id": [0, 1, 2, 3], "text": texts})])))
+    assert max(part.num_rows for part in parts) < 4
+    rows = [row for part in parts for row in part.to_pylist()]
+    edited = [t[: len(t) - len(t) // 4] + u[: len(t) // 4] for t, u in zip(texts, [*texts[1:], ""])]
+    assert [(r["id"], r["after"], r["edited_sha256"]) for r in rows] == [(i, i + 1 if i < 3 else None, sha256(t.encode()).hexdigest()) for i, t in enumerate(edited)]
+
+
 def test_shards_are_even_and_a_new_shard_moves_no_other_point(spark, documents):
     rows = assign_shards(documents.union(documents.where("doc_id = 1")), "doc_id", 5, 16).toPandas()
     sizes = rows.groupby("shard").size()

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Iterator
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType
 
 from wavekit.llm.lineage import broadcast_if_small, saved
 from wavekit.llm.spans import SpanHasher, mix, slices
@@ -87,21 +88,6 @@ def fingerprint(texts: pa.Array) -> pa.Array:
     return pa.array([s for part in parts for s in signatures(part, [phrase_ends(t) for t in part])], pa.string())
 
 
-@F.arrow_udf(StructType().add("fingerprint", StringType()).add("edited_fingerprint", StringType()))
-def both_fingerprints(texts: pa.Array, edited: pa.Array, kept: pa.Array) -> pa.Array:
-    """Fingerprints of texts and of edits that share their first `kept` bytes, which are parsed once."""
-    done, first, second = 0, [], []
-    for part in slices(texts):
-        before = part.cast(pa.binary()).to_pylist()
-        after = edited.slice(done, len(part)).cast(pa.binary()).to_pylist()
-        ends = [phrase_ends(t) for t in before]
-        same = [e[: bisect_right(e, k)] for e, k in zip(ends, kept.slice(done, len(part)).to_pylist())]
-        first += signatures(before, ends)
-        second += signatures(after, [phrase_ends(t, e) for t, e in zip(after, same)])
-        done += len(part)
-    return pa.StructArray.from_arrays([pa.array(first, pa.string()), pa.array(second, pa.string())], ["fingerprint", "edited_fingerprint"])
-
-
 def likeness(a: Column, b: Column) -> Column:
     """Share of equal minimum hashes of two fingerprints, from 0 to 1."""
     places = F.sequence(F.lit(0), F.lit(HASHES - 1))
@@ -128,26 +114,50 @@ def following(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
-def row_below(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add `after` and `head` to rows (id, text): the key and the first quarter of the row that follows in storage.
+DIGESTS = pa.schema({"id": pa.int64(), "after": pa.int64(), "n_chars": pa.int64()} | dict.fromkeys(["edited_sha256", "fingerprint", "edited_fingerprint"], pa.string()))
+DIGEST_COLUMNS = "id long, after long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string"
+
 
-    The head is as long as a quarter of the row's own text, in code points.
+def edit_digests(rows: list[tuple]) -> pa.RecordBatch:
+    """DIGESTS of rows (id, text, after, head): of each text, and of it with its last quarter replaced by `head`.
+
+    The beginning that both share is parsed once.
+    """
+    if not rows:
+        return pa.RecordBatch.from_pylist([], schema=DIGESTS)
+    ids, texts, after, heads = zip(*rows)
+    whole = [t.encode() for t in texts]
+    kept = [t[: len(t) - len(t) // 4].encode() for t in texts]
+    edited = [start + head.encode() for start, head in zip(kept, heads)]
+    ends = [phrase_ends(t) for t in whole]
+    edited_ends = [phrase_ends(t, e[: bisect_right(e, len(start))]) for t, e, start in zip(edited, ends, kept)]
+    columns = [ids, after, [len(t) for t in texts], [sha256(t).hexdigest() for t in edited], signatures(whole, ends), signatures(edited, edited_ends)]
+    return pa.RecordBatch.from_arrays([pa.array(c, field.type) for c, field in zip(columns, DIGESTS)], schema=DIGESTS)
+
+
+def digests_with_row_below(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """DIGESTS of rows (id, text), edited with the first quarter of the row that follows in storage, whose key is `after`.
+
+    That quarter is as long as a quarter of the row's own text, in code points.
     """
     held: list[tuple] = []
     for batch in batches:
-        rows = held + list(zip(batch["id"].to_pylist(), batch["text"].fill_null("").to_pylist()))
-        out = [(i, t, j, u[: len(t) // 4]) for (i, t), (j, u) in zip(rows, rows[1:])]
-        yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in out], kind) for k, kind in enumerate((pa.int64(), pa.string()) * 2)], ["id", "text", "after", "head"])
-        held = rows[-1:]
-    yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in held], pa.int64()), pa.array([r[1] for r in held], pa.string()), pa.array([None] * len(held), pa.int64()), pa.array([""] * len(held))], ["id", "text", "after", "head"])
+        done = 0
+        for part in slices(batch["text"]):
+            rows = held + list(zip(batch["id"].slice(done, len(part)).to_pylist(), part.to_pylist()))
+            done += len(part)
+            yield edit_digests([(i, t, j, u[: len(t) // 4]) for (i, t), (j, u) in zip(rows, rows[1:])])
+            held = rows[-1:]
+    yield edit_digests([(i, t, None, "") for i, t in held])
 
 
-def edit_digests(rows: DataFrame) -> DataFrame:
-    """Fingerprints of each text, and of it with its last quarter replaced by `head`."""
-    start = F.expr("substr(text, 1, length(text) - length(text) div 4)")
-    texts = rows.select("id", "after", "text", F.concat(start, "head").alias("edited"), F.octet_length(start).alias("kept"))
-    prints = texts.withColumn("prints", both_fingerprints("text", "edited", "kept"))
-    return prints.select("id", "after", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), "prints.*")
+def digests_with_heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """DIGESTS of rows (id, text, after, head)."""
+    for batch in batches:
+        done = 0
+        for part in slices(batch["text"]):
+            yield edit_digests(list(zip(*(column.to_pylist() for column in batch.slice(done, len(part)).columns))))
+            done += len(part)
 
 
 def edit_likeness(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -161,10 +171,11 @@ def edit_likeness(docs: DataFrame, key: str, text: str) -> DataFrame:
     """
     rows = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.coalesce(text, F.lit("")).alias("text"))
     order = saved(following(rows, "id"))
-    beside = saved(edit_digests(rows.mapInArrow(row_below, "id long, text string, after long, head string"))).join(order, "id")
+    beside = saved(rows.mapInArrow(digests_with_row_below, DIGEST_COLUMNS)).join(order, "id")
     apart = saved(beside.where("NOT after <=> next").select("id", "next", (F.expr("n_chars div 4")).cast("int").alias("quarter")))
     heads = saved(rows.withColumnRenamed("id", "next").join(broadcast_if_small(apart), "next").select("id", F.col("next").alias("after"), F.expr("substr(text, 1, quarter)").alias("head")))
-    fetched = edit_digests(rows.join(F.broadcast(heads) if heads.count() <= BUCKET_ROWS else heads, "id")).withColumnRenamed("after", "next")
+    headed = rows.join(F.broadcast(heads) if heads.count() <= BUCKET_ROWS else heads, "id").select("id", "text", "after", "head")
+    fetched = headed.mapInArrow(digests_with_heads, DIGEST_COLUMNS).withColumnRenamed("after", "next")
     found = saved(beside.where("after <=> next").drop("after").unionByName(fetched))
     others = found.select(F.col("id").alias("next"), F.col("fingerprint").alias("next_fingerprint"))
     return found.join(others, "next").select(
