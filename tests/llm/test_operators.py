@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 from hashlib import sha256
 from zlib import crc32
 
@@ -21,7 +22,7 @@ from wavekit.llm.fingerprints import digests_with_row_below, edit_likeness
 from wavekit.llm.line_duplicates import drop_repeated_lines, within_edits
 from wavekit.llm.near_duplicates import near_duplicate_groups
 from wavekit.llm.packing import pack
-from wavekit.llm.quality_votes import fit, vote
+from wavekit.llm.quality_votes import N_TERMS, fit, vote
 from wavekit.llm.repeated_passages import SHINGLE, repeated_passages
 from wavekit.llm.sharding import assign_shards, ring_points
 from wavekit.llm.spans import BASE, mix, words
@@ -172,6 +173,15 @@ def test_passages_of_fifty_words_are_found(spark, documents):
     assert {i for pair in found for i in pair} == {1, 2, 3, 4}
 
 
+def test_fitting_holds_little_more_than_the_terms_of_the_labelled_texts(spark):
+    labelled = spark.range(4000).select("id", F.concat_ws(" ", F.lit("Some words of text"), "id").alias("text"), (F.col("id") % 2).alias("label"))
+    tracemalloc.start()
+    fit(labelled, "text", "label", "id")
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 3.2 * 4000 * N_TERMS * 4
+
+
 def test_repeated_lines_go_and_whole_copies_stay(spark):
     line = "This made-up notice stands in very many of the pages here."
     own = {i: "\n".join(" ".join(prose(100 * i + k, 12)) for k in range(4)) for i in range(6)}

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,20 +73,21 @@ class VotingModel:
     """Labelled latent vectors and the projection that makes them."""
 
     def __init__(self, terms: np.ndarray, labels: np.ndarray):
-        self.weights = np.log((1 + len(terms)) / (1 + (terms > 0).sum(axis=0))).astype(np.float32) + 1
-        weighted = terms * self.weights
-        _, axes = np.linalg.eigh(weighted.T @ weighted)
+        """Fit on the rows of `terms`, which are overwritten to save memory."""
+        self.weights = np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0))).astype(np.float32) + 1
+        terms *= self.weights
+        _, axes = np.linalg.eigh(terms.T @ terms)
         self.axes = np.ascontiguousarray(axes[:, ::-1][:, :DIMENSIONS])
         self.labels = labels.astype(np.float32)
         self.vectors = self.project(terms)
 
-    def project(self, terms: np.ndarray) -> np.ndarray:
-        vectors = (terms * self.weights) @ self.axes
+    def project(self, weighted: np.ndarray) -> np.ndarray:
+        vectors = weighted @ self.axes
         return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
     def scores(self, terms: np.ndarray) -> np.ndarray:
         """Share of label 1 among the nearest labelled vectors, nearer ones counting more."""
-        near = self.project(terms) @ self.vectors.T
+        near = self.project(terms * self.weights) @ self.vectors.T
         k = min(NEIGHBOURS, near.shape[1])
         top = np.argpartition(-near, k - 1, axis=1)[:, :k]
         weight = np.exp(20 * (np.take_along_axis(near, top, axis=1) - 1))
@@ -95,18 +97,29 @@ class VotingModel:
 def fit(labelled: DataFrame, text: str, label: str, key: str, max_rows: int = MAX_LABELLED) -> VotingModel | None:
     """Fit on at most `max_rows` labelled rows, chosen by the hash of `key`; None if there are none.
 
-    The bound keeps the broadcast vectors under 2 MB at any corpus size.
+    The bound keeps the broadcast vectors under 2 MB at any corpus size. Only
+    the terms that a text has travel to the driver, about a tenth of all.
     """
 
-    @F.arrow_udf("binary")
-    def terms(texts: pa.Array) -> pa.Array:
-        return pa.array([row.tobytes() for part in slices(texts) for row in term_matrix(part)], pa.binary())
-
-    rows = labelled.select(terms(F.col(text)).alias("terms"), F.col(label).cast("int").alias("label"), F.xxhash64(key).alias("at"))
-    found = rows.toArrow().sort_by("at")[:max_rows]
+    @F.arrow_udf("terms array<short>, shares array<float>")
+    def sparse(texts: pa.Array) -> pa.Array:
+        rows = [pa.array([], pa.struct({"terms": pa.list_(pa.int16()), "shares": pa.list_(pa.float32())}))]
+        for part in slices(texts):
+            matrix = term_matrix(part)
+            row, term = np.nonzero(matrix)
+            ends = pa.array(np.searchsorted(row, np.arange(len(part) + 1)).astype(np.int32))
+            lists = [pa.ListArray.from_arrays(ends, pa.array(x)) for x in (term.astype(np.int16), matrix[row, term])]
+            rows.append(pa.StructArray.from_arrays(lists, fields=list(rows[0].type)))
+        return pa.concat_arrays(rows)
+
+    rows = labelled.select(sparse(F.col(text)).alias("s"), F.col(label).cast("int").alias("label"), F.xxhash64(key).alias("at"))
+    found = rows.select("s.*", "label", "at").toArrow().sort_by("at")[:max_rows].combine_chunks()
     if not len(found):
         return None
-    return VotingModel(np.stack([np.frombuffer(t, np.float32) for t in found["terms"].to_pylist()]), found["label"].to_numpy())
+    matrix = np.zeros((len(found), N_TERMS), np.float32)
+    row = pa.compute.list_parent_indices(found["terms"]).to_numpy()
+    matrix[row, pa.compute.list_flatten(found["terms"]).to_numpy()] = pa.compute.list_flatten(found["shares"]).to_numpy()
+    return VotingModel(matrix, found["label"].to_numpy())
 
 
 def vote(text: Column, model: VotingModel | None, spark: SparkSession) -> Column:
