@@ -19,6 +19,7 @@ from wavekit.llm import line_duplicates, near_duplicates, secrets
 from wavekit.llm.bpe_transducer import Transducer
 from wavekit.llm.contamination import contained_items
 from wavekit.llm.fingerprints import digests_with_row_below, edit_likeness
+from wavekit.llm.graph import components
 from wavekit.llm.line_duplicates import drop_repeated_lines, within_edits
 from wavekit.llm.near_duplicates import near_duplicate_groups
 from wavekit.llm.packing import pack
@@ -98,6 +99,17 @@ def pairs_in_one_family(count: int) -> dict[int, str]:
     return texts
 
 
+def test_components_of_few_links_take_few_parts(spark):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        found = components(spark.range(200).where("id % 50 > 0").select(F.col("id").alias("a"), (F.col("id") - 1).alias("b")))
+        assert found.rdd.getNumPartitions() == 2
+        assert {tuple(r) for r in found.collect()} == {(i, i // 50 * 50) for i in range(200)}
+    finally:
+        spark.conf.unset(setting)
+
+
 def test_pairs_among_many_texts_of_one_template_are_all_found(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "NODE_ROWS", 32)
     found = near_duplicate_groups(table(spark, pairs_in_one_family(600)), "doc_id", "text").collect()
