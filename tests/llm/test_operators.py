@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 
 from corpus_pipeline import drop_near_copies
 from wavekit.llm import line_duplicates, near_duplicates, secrets
+from wavekit.llm import repeated_passages as passages_module
 from wavekit.llm.bpe_transducer import Transducer
 from wavekit.llm.contamination import contained_items
 from wavekit.llm.fingerprints import digests_with_row_below, edit_likeness
@@ -149,6 +150,24 @@ def test_repeats_of_any_passage_of_a_long_document_are_found(spark):
     assert found == {(i, 0, 30, 90, 150 * i + 90) for i in (1, 2, 3)}
 
 
+@pytest.mark.parametrize("node_windows", [8192, 4])
+def test_near_equal_passages_around_common_phrases_are_all_found(spark, monkeypatch, node_windows):
+    monkeypatch.setattr(passages_module, "NODE_WINDOWS", node_windows)
+    passages = passages_of_one_key(6)
+    changed = [[f"changed{at}" if at in (12, 32, 49) else word for at, word in enumerate(passage)] for passage in passages]
+    texts = {i: " ".join(prose(100 + i, 30) + (passages + changed)[i] + prose(200 + i, 30)) for i in range(12)}
+    found = {(r.doc_id, r.first_doc_id, r.start_word, r.end_word) for r in repeated_passages(table(spark, texts), "doc_id", "text").collect()}
+    assert found == {(i + 6, i, 30, 90) for i in range(6)}
+
+
+def test_all_of_a_long_run_of_one_word_is_found(spark):
+    runs = {1: "again " * 70, 2: "again " * 700, 3: "other " * 700}
+    texts = {i: " ".join(prose(600 + i, 30) + run.split() + prose(700 + i, 30)) for i, run in runs.items()}
+    rows = repeated_passages(table(spark, texts), "doc_id", "text").collect()
+    assert {(r.doc_id, r.first_doc_id) for r in rows} == {(2, 1)} and len(rows) < 100
+    assert {at for r in rows for at in range(r.start_word, r.end_word)} == set(range(30, 730))
+
+
 def stretch_of(a: list[str], b: list[str]) -> int:
     """Words of the best stretch of two equally long passages, a mismatch cancelling four matches."""
     best = score = begin = 0
